@@ -1 +1,21 @@
-"""End-to-end jobs: one function per report or table."""
+"""End-to-end jobs: one function per report or table.
+
+Some jobs have a DuckDB statement beside them (``<name>.sql``) that states
+the same result in plain SQL over the landed tables; the test suite compares
+each job with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement stating the result of job ``name``."""
+    return (_HERE / f"{name}.sql").read_text()
