@@ -220,7 +220,8 @@ def refetch_changes(pages: DataFrame) -> DataFrame:
         F.size("rows").alias("_n"),
         F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["clicks"].cast("double"), F.lit(0.0))).alias("_c"),
         F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["impressions"].cast("double"), F.lit(0.0))).alias("_i"),
-    ).groupBy("site_id", "report_id", "request_id").agg(
+    ).groupBy("report_id", "request_id").agg(
+        F.min("site_id").alias("site_id"),
         F.max("fetched_at").alias("_t"),
         F.sum("_n").cast("bigint").alias("rows"),
         F.sum("_c").alias("clicks"),

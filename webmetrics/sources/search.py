@@ -42,9 +42,13 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
 def one_copy_per_page(parsed: DataFrame) -> DataFrame:
     """Keep the earliest-landed copy of each ``(request_id, page_no)``.
 
+    Ties on ``fetched_at`` go to the smallest ``site_id``, then ``report_id``.
+
     The window groups hold the copies of one page only, so they stay tiny.
     """
-    w = Window.partitionBy("request_id", "page_no").orderBy(F.col("fetched_at").asc(), F.col("report_id").asc())
+    w = Window.partitionBy("request_id", "page_no").orderBy(
+        F.col("fetched_at").asc(), F.col("site_id").asc_nulls_last(), F.col("report_id").asc_nulls_last()
+    )
     return parsed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
