@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import search, traffic
+from webmetrics.plans import analytics, search, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +46,14 @@ JOBS: dict[str, Job] = {
     "brand_share_by_site_month": search.run_brand_share_by_site_month,
     "approx_distinct_queries": search.run_approx_distinct_queries,
     "search_refetch_changes": search.run_search_refetch_changes,
+    "scan_ga4": analytics.run_scan_ga4,
+    "scan_ga3": analytics.run_scan_ga3,
+    "response_summary": analytics.run_response_summary,
+    "merge_metric_batches": analytics.run_merge_metric_batches,
+    "snake_case_columns": analytics.run_snake_case_columns,
+    "stamp_date_range": analytics.run_stamp_date_range,
+    "parse_report_date": analytics.run_parse_report_date,
+    "parse_year_week": analytics.run_parse_year_week,
+    "scan_detect_type": analytics.run_scan_detect_type,
+    "ingest_analytics_reports": analytics.run_ingest_analytics_reports,
 }

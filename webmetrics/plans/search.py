@@ -218,8 +218,8 @@ def refetch_changes(pages: DataFrame) -> DataFrame:
     per_fetch = parsed.select(
         "site_id", "report_id", "request_id", "fetched_at",
         F.size("rows").alias("_n"),
-        F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["clicks"].cast("double"), F.lit(0.0))).alias("_c"),
-        F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["impressions"].cast("double"), F.lit(0.0))).alias("_i"),
+        F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["clicks"].try_cast("double"), F.lit(0.0))).alias("_c"),
+        F.aggregate("rows", F.lit(0.0), lambda a, r: a + F.coalesce(r["impressions"].try_cast("double"), F.lit(0.0))).alias("_i"),
     ).groupBy("report_id", "request_id").agg(
         F.min("site_id").alias("site_id"),
         F.max("fetched_at").alias("_t"),

@@ -86,7 +86,7 @@ def explode_rows(pages: DataFrame) -> DataFrame:
         *PAGE_COLUMNS,
         F.col("row_no").cast("int").alias("row_no"),
         *[dimension_value(dims, keys, d).alias(f"raw_{d}") for d in SEARCH_DIMENSIONS],
-        *[F.col(f"_r.{m}").cast("double").alias(m) for m in SEARCH_METRICS],
+        *[F.col(f"_r.{m}").try_cast("double").alias(m) for m in SEARCH_METRICS],
     )
 
 
