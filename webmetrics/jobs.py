@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import analytics, search, traffic
+from webmetrics.plans import analytics, inspection, search, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,4 +56,9 @@ JOBS: dict[str, Job] = {
     "parse_year_week": analytics.run_parse_year_week,
     "scan_detect_type": analytics.run_scan_detect_type,
     "ingest_analytics_reports": analytics.run_ingest_analytics_reports,
+    "ingest_url_inspections": inspection.run_ingest_url_inspections,
+    "url_parts": inspection.run_url_parts,
+    "upsert_url_index_status": inspection.run_upsert_url_index_status,
+    "index_coverage_by_site": inspection.run_index_coverage_by_site,
+    "indexed_pages_without_clicks": inspection.run_indexed_pages_without_clicks,
 }
