@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import analytics, inspection, search, traffic
+from webmetrics.plans import analytics, inspection, keywords, search, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +61,17 @@ JOBS: dict[str, Job] = {
     "upsert_url_index_status": inspection.run_upsert_url_index_status,
     "index_coverage_by_site": inspection.run_index_coverage_by_site,
     "indexed_pages_without_clicks": inspection.run_indexed_pages_without_clicks,
+    "clean_keywords": keywords.run_clean_keywords,
+    "keyword_eligible": keywords.run_keyword_eligible,
+    "scan_keyword_history": keywords.run_scan_keyword_history,
+    "volume_trend_coef": keywords.run_volume_trend_coef,
+    "union_markets": keywords.run_union_markets,
+    "keyword_history_metrics": keywords.run_keyword_history_metrics,
+    "keyword_history_monthly": keywords.run_keyword_history_monthly,
+    "keyword_plan_metrics": keywords.run_keyword_plan_metrics,
+    "keyword_plan_monthly": keywords.run_keyword_plan_monthly,
+    "keyword_ideas_report": keywords.run_keyword_ideas_report,
+    "keyword_forecast_report": keywords.run_keyword_forecast_report,
+    "keyword_variant_families": keywords.run_keyword_variant_families,
+    "keyword_demand_vs_search": keywords.run_keyword_demand_vs_search,
 }
