@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import analytics, inspection, keywords, search, traffic
+from webmetrics.plans import ads, analytics, coverage, geo, inspection, keywords, quality, search, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,17 @@ JOBS: dict[str, Job] = {
     "keyword_forecast_report": keywords.run_keyword_forecast_report,
     "keyword_variant_families": keywords.run_keyword_variant_families,
     "keyword_demand_vs_search": keywords.run_keyword_demand_vs_search,
+    "ads_campaigns": ads.run_ads_campaigns,
+    "ads_ad_groups": ads.run_ads_ad_groups,
+    "ads_keyword_plans": ads.run_ads_keyword_plans,
+    "ads_plan_ad_groups": ads.run_ads_plan_ad_groups,
+    "ads_plan_keywords": ads.run_ads_plan_keywords,
+    "ads_monthly_cpc": ads.run_ads_monthly_cpc,
+    "geo_target_table": geo.run_geo_target_table,
+    "sink_csv": geo.run_sink_csv,
+    "resolve_locations": geo.run_resolve_locations,
+    "resolve_seed_urls": geo.run_resolve_seed_urls,
+    "date_coverage": coverage.run_date_coverage,
+    "available_dates": coverage.run_available_dates,
+    "quarantine_bad_pages": quality.run_quarantine_bad_pages,
 }
