@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from webmetrics.plans import ads, analytics, coverage, geo, inspection, keywords, quality, search, traffic
+from webmetrics.streaming import hits as stream_hits
+from webmetrics.streaming import search as stream_search
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +89,8 @@ JOBS: dict[str, Job] = {
     "date_coverage": coverage.run_date_coverage,
     "available_dates": coverage.run_available_dates,
     "quarantine_bad_pages": quality.run_quarantine_bad_pages,
+    "upsert_search_daily": search.run_upsert_search_daily,
+    "stream_search_ingest": stream_search.run_stream_search_ingest,
+    "stream_traffic_hits_dedupe": stream_hits.run_stream_traffic_hits_dedupe,
+    "stream_hourly_traffic": stream_hits.run_stream_hourly_traffic,
 }

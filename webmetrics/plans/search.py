@@ -12,10 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from webmetrics.functions import intent
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index, band_table
+from webmetrics.operators.dedupe import latest_by
+from webmetrics.operators.upsert import append_delta, read_deltas
 from webmetrics.plans.traffic import write_partitioned
 from webmetrics.sources import search as S
 from webmetrics.sources.tables import SEARCH_PAGES, read_table
@@ -249,3 +252,68 @@ def refetch_changes(pages: DataFrame) -> DataFrame:
 
 def run_search_refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
     return refetch_changes(_pages(spark, folder))
+
+
+# ---------------------------------------------------------------- daily fact table
+
+DAILY_DIMENSIONS = ["date", "country", "device", "page", "query"]
+DAILY_KEY = ["site_id", "record_date", "country_iso_code", "device", "page", "query"]
+DAILY_COLUMNS = [*DAILY_KEY, "clicks", "impressions", "ctr", "position", "last_fetched_at"]
+DAILY_CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("site_id", T.StringType()),
+    T.StructField("record_date", T.DateType()),
+    T.StructField("country_iso_code", T.StringType()),
+    T.StructField("device", T.StringType()),
+    T.StructField("page", T.StringType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("clicks", T.DoubleType()),
+    T.StructField("impressions", T.DoubleType()),
+    T.StructField("position", T.DoubleType()),
+])
+_DAILY_ORDER = ["fetched_at", "request_id", "page_no", "clicks"]
+_DAILY_VALUES = ["fetched_at", "request_id", "page_no", "clicks", "impressions", "position"]
+
+
+def daily_candidates(pages: DataFrame) -> DataFrame:
+    """Candidate daily rows from pages with exactly the daily dimensions, one winner per key per batch.
+
+    Country is upper-cased and device lower-cased; page and query stay as
+    received.  The winner is the latest fetch (ties: greatest request id,
+    then page number, then greater clicks).
+    """
+    daily = pages.where(F.col("dimensions") == F.array(*[F.lit(d) for d in DAILY_DIMENSIONS]))
+    rows = S.explode_rows(S.parse_search_pages(daily)).select(
+        "site_id",
+        S.parse_iso_date_column("raw_date").alias("record_date"),
+        F.upper("raw_country").alias("country_iso_code"),
+        F.lower("raw_device").alias("device"),
+        F.col("raw_page").alias("page"),
+        F.col("raw_query").alias("query"),
+        "fetched_at", "request_id", "page_no", "clicks", "impressions", "position",
+    )
+    return latest_by(rows, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES)
+
+
+def merge_search_daily(pages: DataFrame, table_path: str, batch_id: str | int | None = None) -> None:
+    """Merge a batch of landed search pages into the daily fact table at ``table_path``."""
+    append_delta(daily_candidates(pages), table_path, batch_id)
+
+
+def read_search_daily(spark: SparkSession, table_path: str) -> DataFrame:
+    """The daily search fact table: per key the candidate of the latest fetch."""
+    cands = read_deltas(spark, table_path, DAILY_CANDIDATE_SCHEMA)
+    best = latest_by(cands, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES)
+    return best.select(
+        *DAILY_KEY, "clicks", "impressions", _ratio(F.col("clicks"), F.col("impressions")).alias("ctr"), "position",
+        F.col("fetched_at").alias("last_fetched_at"),
+    )
+
+
+def run_upsert_search_daily(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_dir(spark)
+    path = work_dir(spark, "search_daily")
+    merge_search_daily(_pages(spark, folder), path)
+    return read_search_daily(spark, path)

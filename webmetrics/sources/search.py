@@ -97,13 +97,18 @@ SEARCH_ROW_COLUMNS = [
 ]
 
 
+def parse_iso_date_column(name: str) -> Column:
+    """A ``yyyy-MM-dd`` text column as a date (null when malformed)."""
+    return F.try_to_date(F.col(name), "yyyy-MM-dd")
+
+
 def normalize_search_rows(rows: DataFrame) -> DataFrame:
     """Normalised search rows: typed date, upper-case country, lower-case device and query, URL parts, intent."""
     page = F.col("raw_page")
     query = F.lower(F.col("raw_query"))
     return rows.select(
         "site_id", "report_id", "request_id", "page_no", "row_no",
-        F.try_to_date(F.col("raw_date"), "yyyy-MM-dd").alias("record_date"),
+        parse_iso_date_column("raw_date").alias("record_date"),
         F.upper(F.col("raw_country")).alias("country_iso_code"),
         F.lower(F.col("raw_device")).alias("device"),
         page.alias("landing_page_full"),
