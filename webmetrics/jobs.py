@@ -76,6 +76,7 @@ JOBS: dict[str, Job] = {
     "keyword_forecast_report": keywords.run_keyword_forecast_report,
     "keyword_variant_families": keywords.run_keyword_variant_families,
     "keyword_demand_vs_search": keywords.run_keyword_demand_vs_search,
+    "keyword_volume_forecast": keywords.run_keyword_volume_forecast,
     "ads_campaigns": ads.run_ads_campaigns,
     "ads_ad_groups": ads.run_ads_ad_groups,
     "ads_keyword_plans": ads.run_ads_keyword_plans,

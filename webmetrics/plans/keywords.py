@@ -409,3 +409,60 @@ def run_keyword_demand_vs_search(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder))
     return demand_vs_search(monthly, S.search_rows(read_table(spark, folder, SEARCH_PAGES)))
+
+
+# Forecast horizon in months after each key's latest month.
+FORECAST_HORIZON = 3
+SEASONAL = "seasonal_trend"
+SEASONAL_NAIVE = "seasonal_naive"
+RECENT_MEAN = "recent_mean"
+
+
+def volume_forecast(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Search volume forecast for the months after each market and keyword's latest month.
+
+    Per single market and keyword the monthly volumes (greatest per month)
+    form a short series bounded by the history length.  For a target month
+    the forecast is last year's volume of that month scaled by the
+    year-over-year ratio of the latest three months (``seasonal_trend``);
+    without a usable ratio, last year's volume itself (``seasonal_naive``);
+    without last year's month, the mean of the latest three months
+    (``recent_mean``).
+    """
+    per_month = (
+        monthly.where(~F.col("country_iso_code").contains("-") & F.col("record_date").isNotNull())
+        .groupBy("country_iso_code", "keyword", F.trunc("record_date", "month").alias("month"))
+        .agg(F.max("volume").alias("volume"))
+    )
+    series = per_month.groupBy("country_iso_code", "keyword").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "volume"))).alias("_v"),
+        F.max("month").alias("_latest"),
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+    )
+
+    def at(offset: Column | int) -> Column:
+        return F.col("_v")[F.add_months(F.col("_latest"), offset)]
+
+    recent = [at(-i) for i in range(3)]
+    year_ago = [at(-12 - i) for i in range(3)]
+    recent_sum = F.aggregate(F.array(*recent), F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0)).cast("double"))
+    recent_n = F.size(F.filter(F.array(*recent), lambda x: x.isNotNull()))
+    year_sum = F.aggregate(F.array(*year_ago), F.lit(0.0), lambda a, x: a + x.cast("double"))
+    ratio = F.when(year_sum > 0, recent_sum / year_sum)
+    steps = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    base = F.col("_v")[F.add_months(F.col("_latest"), F.col("horizon") - 12)]
+    mean_recent = F.when(recent_n > 0, recent_sum / recent_n)
+    forecast = F.when(base.isNotNull() & ratio.isNotNull(), base * ratio).when(base.isNotNull(), base.cast("double")).otherwise(mean_recent)
+    method = F.when(base.isNotNull() & ratio.isNotNull(), F.lit(SEASONAL)).when(base.isNotNull(), F.lit(SEASONAL_NAIVE)).otherwise(F.lit(RECENT_MEAN))
+    return steps.select(
+        "country_iso_code", "keyword",
+        F.date_add(F.add_months(F.col("_latest"), F.col("horizon")), 14).alias("forecast_month"),
+        F.col("horizon").cast("int").alias("horizon"),
+        forecast.alias("forecast_volume"), method.alias("method"), "history_months",
+    )
+
+
+def run_keyword_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_dir(spark)
+    _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder))
+    return volume_forecast(monthly)
