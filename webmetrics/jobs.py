@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import ads, analytics, coverage, geo, inspection, keywords, quality, search, traffic
+from webmetrics.plans import ads, analytics, coverage, cross, geo, inspection, keywords, quality, search, traffic
 from webmetrics.streaming import hits as stream_hits
 from webmetrics.streaming import search as stream_search
 
@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "brand_share_by_site_month": search.run_brand_share_by_site_month,
     "approx_distinct_queries": search.run_approx_distinct_queries,
     "search_refetch_changes": search.run_search_refetch_changes,
+    "join_search_analytics": cross.run_join_search_analytics,
     "scan_ga4": analytics.run_scan_ga4,
     "scan_ga3": analytics.run_scan_ga3,
     "response_summary": analytics.run_response_summary,
