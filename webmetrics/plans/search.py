@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from webmetrics.functions import intent
+from webmetrics.functions.sketches import approx_distinct
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index, band_table
 from webmetrics.operators.dedupe import latest_by
 from webmetrics.operators.upsert import append_delta, read_deltas
@@ -24,7 +25,6 @@ from webmetrics.sources import search as S
 from webmetrics.sources.tables import SEARCH_PAGES, read_table
 from webmetrics.storage import checkpoint_dir, work_dir
 
-APPROX_RSD = 0.01
 BRAND_PATTERN = "alderbrook|alder brook"
 
 
@@ -201,10 +201,10 @@ def run_brand_share_by_site_month(spark: SparkSession, folder: str) -> DataFrame
     return brand_share_by_site_month(S.search_rows(_pages(spark, folder)))
 
 
-def approx_distinct_queries(rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct_queries(rows: DataFrame) -> DataFrame:
     src = rows.where(F.col("record_date").isNotNull() & F.col("query").isNotNull())
     return src.groupBy("site_id", F.trunc("record_date", "month").alias("month")).agg(
-        F.approx_count_distinct("query", rsd).alias("queries_approx"),
+        approx_distinct("query").alias("queries_approx"),
         F.sum("impressions").alias("impressions"),
     )
 

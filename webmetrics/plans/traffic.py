@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from webmetrics.functions import dates, hits as H, labels, urls
 from webmetrics.functions.geo import alpha2_to_alpha3_table, iso3_or_unknown
+from webmetrics.functions.sketches import approx_distinct
 from webmetrics.functions.text import clean_product_name as clean_name
 from webmetrics.operators.dedupe import distinct_copies
 from webmetrics.operators.joins import null_safe_join
@@ -26,8 +27,6 @@ from webmetrics.storage import checkpoint_dir, work_dir
 
 REPORT_START = dt.date(2023, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
-# Relative accuracy asked of approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
 
 
 def _hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,12 +557,12 @@ def run_new_vs_returning_by_channel(spark: SparkSession, folder: str) -> DataFra
     return new_vs_returning_by_channel(_hits(spark, folder))
 
 
-def approx_users_by_landing_page(hits: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_users_by_landing_page(hits: DataFrame) -> DataFrame:
     """Hits (exact) and approximate distinct visitors per site and landing page."""
     base = distinct_copies(hits, ["hit_id", "site_id", landing_page(F.col("landingPagePlusQueryString")).alias("landing_page"), "clientId"])
     return base.groupBy("site_id", "landing_page").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("clientId", rsd).alias("users_approx"),
+        approx_distinct("clientId").alias("users_approx"),
     )
 
 
