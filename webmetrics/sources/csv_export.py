@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmetrics.functions import dates
-from webmetrics.storage import path_exists
+from webmetrics.storage import glob_matches
 
 EXPORT_TYPES = ["GA", "GSC", "GSCQ"]
 SEARCH_TYPES = {"GSC", "GSCQ"}
@@ -30,14 +30,11 @@ def _value(m: Column, *names: str) -> Column:
 
 
 def read_export_type(spark: SparkSession, root: str, export_type: str) -> DataFrame | None:
-    """Rows of one export type, or None when the root has no folder for it."""
-    folder = f"{root.rstrip('/')}/{export_type}_results"
-    if not path_exists(spark, folder):
+    """Rows of one export type, or None when the root has no file of that type."""
+    files = f"{root.rstrip('/')}/{export_type}_results/*/*.csv"
+    if not glob_matches(spark, files):
         return None
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("recursiveFileLookup", False)
-        .csv(f"{folder}/*/*.csv")
-    )
+    raw = spark.read.option("header", True).option("escape", '"').csv(files)
     cols = [c for c in raw.columns]
     values = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(f"`{c}`") for c in cols]))
     out = raw.select(F.col("_metadata.file_path").alias("source_file"), values.alias("values"))

@@ -62,3 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the glob ``pattern`` matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jpath.getFileSystem(conf).globStatus(jpath)
+    return found is not None and len(found) > 0
