@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "ads_plan_ad_groups": ads.run_ads_plan_ad_groups,
     "ads_plan_keywords": ads.run_ads_plan_keywords,
     "ads_monthly_cpc": ads.run_ads_monthly_cpc,
+    "ads_report": ads.run_ads_report,
     "geo_target_table": geo.run_geo_target_table,
     "sink_csv": geo.run_sink_csv,
     "resolve_locations": geo.run_resolve_locations,

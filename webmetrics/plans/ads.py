@@ -170,3 +170,17 @@ def run_ads_plan_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ads_monthly_cpc(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_cpc(_rows(spark, folder))
+
+
+# The daily ad-group report: one customer's rows over two years with clicks, by campaign, ad group and day.
+DAILY_REPORT_CUSTOMER = "431-870-2256"
+DAILY_REPORT_RANGE = (dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+
+
+def run_ads_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ads_report(
+        _rows(spark, folder), AD_GROUP_DAILY, DAILY_REPORT_CUSTOMER,
+        ["campaign.id", "campaign.name", "ad_group.id", "segments.date"],
+        ["clicks", "impressions", "cost_micros"],
+        date=DAILY_REPORT_RANGE, conditions=[("metrics.clicks", ">", 0)],
+    )
