@@ -3,7 +3,10 @@ WITH one AS (
   SELECT * EXCLUDE (n) FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id, page_no
                                  ORDER BY fetched_at, site_id NULLS LAST, report_id NULLS LAST) AS n
-    FROM analytics_pages) WHERE n = 1
+    FROM analytics_pages
+    WHERE error IS NULL AND json_valid(payload)
+      AND (json_transform(payload, '{"metric_headers": [{"name": "VARCHAR"}]}').metric_headers IS NOT NULL
+           OR json_type(payload, '$.reports') = 'ARRAY')) WHERE n = 1
 ), g4 AS (
   SELECT site_id, report_id, request_id, page_no, fetched_at, start_date, end_date,
          json_transform(payload, '{"dimension_headers": [{"name": "VARCHAR"}], "metric_headers": [{"name": "VARCHAR"}], "rows": [{"dimension_values": [{"value": "VARCHAR"}], "metric_values": [{"value": "VARCHAR"}]}], "row_count": "VARCHAR", "metadata": {"currency_code": "VARCHAR", "time_zone": "VARCHAR"}, "property_quota": {"tokens_per_day": {"consumed": "VARCHAR", "remaining": "VARCHAR"}, "tokens_per_hour": {"consumed": "VARCHAR", "remaining": "VARCHAR"}}}') AS j

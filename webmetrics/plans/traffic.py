@@ -23,7 +23,7 @@ from webmetrics.operators.dedupe import distinct_copies
 from webmetrics.operators.joins import null_safe_join
 from webmetrics.operators.ranking import dense_row_id, top_k_per_group
 from webmetrics.sources.tables import COUNTRY_CODES, TRAFFIC_HITS, read_table
-from webmetrics.storage import checkpoint_dir, work_dir
+from webmetrics.storage import checkpoint_dir, session_conf, work_dir
 
 REPORT_START = dt.date(2023, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
@@ -92,11 +92,14 @@ TRAFFIC_REPORT_COLUMNS = [
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
-    The rebalance hint lets adaptive execution split a hot partition value
-    over several writers and merge small ones, so one busy day or site does
-    not become one giant task.
+    The rebalance hint shuffles rows by the partition values and lets adaptive
+    execution split a hot value (one busy day or site) over several writers.
+    Coalescing is off for the write, so there is one writer per shuffle
+    partition even when the output is small and many folders are written in
+    parallel rather than by a single task.
     """
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
 def run_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
