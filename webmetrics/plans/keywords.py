@@ -202,9 +202,15 @@ def history_source_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return returned.unionByName(missing)
 
 
-def keyword_history(pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The history pipeline: (metrics, monthly)."""
+def keyword_history(pages: DataFrame, requests: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The history pipeline: (metrics, monthly).
+
+    With ``materialize`` the parsed source rows are checkpointed once, so the
+    metrics and monthly branches do not each parse the payloads again.
+    """
     src = history_source_rows(pages, requests)
+    if materialize:
+        src = src.checkpoint()
     key = ["country_iso_code", "query", "keyword"]
     order = [F.col("fetched_at"), F.col("request_id"), F.coalesce("_pos", F.lit(_LAST)), F.coalesce("_vpos", F.lit(_LAST))]
     metrics = _first_per_key(
@@ -234,8 +240,7 @@ def _write_pair(spark: SparkSession, name: str, pair: tuple[DataFrame, DataFrame
 def run_keyword_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the history metrics and monthly tables from one run; return both as read back."""
     checkpoint_dir(spark)
-    src_pages = _pages(spark, folder).where(F.col("endpoint") == K.HISTORICAL).checkpoint()
-    return _write_pair(spark, "keyword_history", keyword_history(src_pages, _requests(spark, folder)))
+    return _write_pair(spark, "keyword_history", keyword_history(_pages(spark, folder), _requests(spark, folder), materialize=True))
 
 
 def run_keyword_history_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,9 +294,11 @@ def plan_source_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return req_rows.unionByName(additional)
 
 
-def keyword_plan(pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The plan pipeline: (metrics, monthly)."""
+def keyword_plan(pages: DataFrame, requests: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The plan pipeline: (metrics, monthly); ``materialize`` as in :func:`keyword_history`."""
     src = plan_source_rows(pages, requests)
+    if materialize:
+        src = src.checkpoint()
     key = ["country_iso_code", "query", "keyword"]
     order = [F.col("fetched_at"), F.col("request_id"), F.col("page_no")]
     metrics = _first_per_key(
@@ -310,8 +317,7 @@ def keyword_plan(pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
 def run_keyword_plan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the plan metrics and monthly tables from one run; return both as read back."""
     checkpoint_dir(spark)
-    src_pages = _pages(spark, folder).where(F.col("endpoint") == K.PLAN_HISTORICAL).checkpoint()
-    return _write_pair(spark, "keyword_plan", keyword_plan(src_pages, _requests(spark, folder)))
+    return _write_pair(spark, "keyword_plan", keyword_plan(_pages(spark, folder), _requests(spark, folder), materialize=True))
 
 
 def run_keyword_plan_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,7 +413,7 @@ def demand_vs_search(monthly: DataFrame, search_rows: DataFrame) -> DataFrame:
 
 def run_keyword_demand_vs_search(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
-    _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder))
+    _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder), materialize=True)
     return demand_vs_search(monthly, S.search_rows(read_table(spark, folder, SEARCH_PAGES)))
 
 
@@ -464,5 +470,5 @@ def volume_forecast(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> Data
 
 def run_keyword_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
-    _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder))
+    _, monthly = keyword_history(_pages(spark, folder), _requests(spark, folder), materialize=True)
     return volume_forecast(monthly)
