@@ -236,3 +236,23 @@ def test_plans_stay_on_the_jvm_without_cross_products(spark, small_dir):
         plan = _plan(df)
         for bad in FORBIDDEN:
             assert bad not in plan
+
+
+def test_analytics_report_clauses_and_top_k(spark, small_dir):
+    hits = read_table(spark, small_dir, "traffic_hits")
+    cc = read_table(spark, small_dir, "country_codes")
+    mobile = {"operator": "OR", "filters": [
+        {"dimension": "deviceCategory", "operator": "EXACT", "expressions": ["mobile", "tablet"], "caseSensitive": True}]}
+    revenue = {"filters": [{"metric": "item_revenue", "operator": "GREATER_THAN", "comparisonValue": 0}]}
+    got = traffic.analytics_report(hits, cc, ["countryId"], [["ga:itemRevenue"], "hits"], dimension_clauses=[mobile],
+                                   metric_clauses=[revenue], order_by_metric="itemRevenue", limit=5)
+    expected = duckdb_rows(small_dir, """
+        WITH h AS (SELECT DISTINCT hit_id, countryId, itemRevenue, dateHourMinute FROM traffic_hits
+                   WHERE deviceCategory IN ('mobile', 'tablet') AND regexp_full_match(dateHourMinute, '[0-9]{12}')),
+        cc AS (SELECT alpha_2, min(alpha_3) AS alpha_3 FROM country_codes GROUP BY 1),
+        g AS (SELECT coalesce(cc.alpha_3, 'ZZZ') AS country_iso_code, sum(coalesce(itemRevenue, 0)) AS item_revenue,
+                     count(*) AS hits FROM h LEFT JOIN cc ON h.countryId = cc.alpha_2 GROUP BY 1)
+        SELECT * FROM g WHERE item_revenue > 0 ORDER BY item_revenue DESC, country_iso_code LIMIT 5""")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.itertuples(index=False)]
+    with pytest.raises(ValueError):
+        traffic.analytics_report(hits, cc, ["date"], ["sessions"], start=dt.date(2024, 2, 1), end=dt.date(2024, 1, 1))

@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "revenue_by_brand_month": traffic.run_revenue_by_brand_month,
     "new_vs_returning_by_channel": traffic.run_new_vs_returning_by_channel,
     "approx_users_by_landing_page": traffic.run_approx_users_by_landing_page,
+    "analytics_report": traffic.run_analytics_report,
     "ingest_search_reports": search.run_ingest_search_reports,
     "search_report": search.run_search_report,
     "position_bins": search.run_position_bins,

@@ -571,3 +571,131 @@ def approx_users_by_landing_page(hits: DataFrame) -> DataFrame:
 
 def run_approx_users_by_landing_page(spark: SparkSession, folder: str) -> DataFrame:
     return approx_users_by_landing_page(_hits(spark, folder))
+
+
+# ---------------------------------------------------------------- generic report over hits
+
+def _hit_dimension_columns() -> dict[str, list[Column]]:
+    """Report dimensions by analytics name, as normalised output columns (country handled by a join)."""
+    ssm = F.col("sessionSourceMedium")
+    return {
+        "date": [dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("record_date")],
+        "month": [F.trunc(dates.parse_date_hour_minute_date(F.col("dateHourMinute")), "month").alias("month")],
+        "landingPagePath": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
+        "landingPagePlusQueryString": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
+        "sessionSourceMedium": _channel(ssm),
+        "sourceMedium": _channel(ssm),
+        "deviceCategory": [F.col("deviceCategory").alias("device")],
+        "userType": [F.col("userType").alias("user_type")],
+        "productName": [clean_name(F.col("productName")).alias("product_name")],
+        "site": [F.col("site_id")],
+    }
+
+
+# Report metrics by analytics name: output name and how it aggregates over distinct hits.
+HIT_METRICS: dict[str, tuple[str, str]] = {
+    "itemRevenue": ("item_revenue", "sum:itemRevenue"),
+    "itemQuantity": ("item_quantity", "sum:itemQuantity"),
+    "itemPurchaseQuantity": ("item_quantity", "sum:itemQuantity"),
+    "sessions": ("sessions", "sum:sessions"),
+    "transactions": ("transactions", "sum:transactions"),
+    "goal1Completions": ("goal1_completions", "sum:goal1Completions"),
+    "users": ("users", "distinct:clientId"),
+    "hits": ("hits", "count"),
+    "transactionsPerSession": ("conversion_rate", "ratio:transactions:sessions"),
+}
+
+
+def _flatten(names) -> list[str]:
+    out: list[str] = []
+    for n in names:
+        if isinstance(n, (list, tuple)):
+            out.extend(_flatten(n))
+        else:
+            out.append(n[3:] if n.startswith("ga:") else n)
+    return out
+
+
+def analytics_report(
+    hits: DataFrame,
+    country_codes: DataFrame,
+    dimensions,
+    metrics,
+    start: dt.date = REPORT_START,
+    end: dt.date = REPORT_END,
+    dimension_clauses: Sequence[Mapping] = (),
+    metric_clauses: Sequence[Mapping] = (),
+    add_flags: bool = False,
+    order_by_metric: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Metrics by dimensions over distinct hits in ``[start, end]``.
+
+    Names follow the analytics API (``ga:`` optional, metric lists may nest).
+    Dimension clauses filter hits before grouping and metric clauses filter
+    groups after it.  Ratios are recomputed from summed parts.  With
+    ``add_flags`` a channel dimension adds ``is_google_organic`` and a user-type
+    dimension adds ``is_new_user``.  With ``order_by_metric`` rows are ordered
+    by it, descending, then by the dimensions; ``limit`` keeps the top rows.
+    """
+    if end < start:
+        raise ValueError("end date before start date")
+    dims, mets = _flatten(dimensions), _flatten(metrics)
+    registry = _hit_dimension_columns()
+    unknown = [d for d in dims if d not in registry and d != "countryId"] + [m for m in mets if m not in HIT_METRICS]
+    if unknown:
+        raise ValueError(f"unknown report fields: {unknown}")
+    day = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
+    src = hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN) & day.between(F.lit(start), F.lit(end)))
+    dim_cond = clause_condition(dimension_clauses, {c: F.col(c) for c in hits.columns}, "dimension")
+    if dim_cond is not None:
+        src = src.where(dim_cond)
+    dim_cols = [c for d in dims if d != "countryId" for c in registry[d]]
+    raw_measures = sorted({spec.split(":")[i] for _, spec in HIT_METRICS.values() for i in range(1, len(spec.split(":")))
+                           if any(HIT_METRICS[m][1] == spec for m in mets)})
+    base = distinct_copies(src, ["hit_id", *dim_cols, *(["countryId"] if "countryId" in dims else []), *raw_measures])
+    if "countryId" in dims:
+        base = with_country_iso3(base, country_codes, "countryId").drop("countryId")
+    keys = [c for c in base.columns if c not in ("hit_id", *raw_measures)]
+    aggs, outputs = {}, []
+    for m in mets:
+        name, spec = HIT_METRICS[m]
+        kind, *args = spec.split(":")
+        if kind == "sum":
+            aggs[name] = F.sum(F.coalesce(F.col(args[0]), F.lit(0.0))).alias(name)
+            outputs.append(F.col(name))
+        elif kind == "distinct":
+            aggs[name] = F.count_distinct(args[0]).alias(name)
+            outputs.append(F.col(name))
+        elif kind == "count":
+            aggs[name] = F.count(F.lit(1)).alias(name)
+            outputs.append(F.col(name))
+        else:
+            num, den = f"_{args[0]}", f"_{args[1]}"
+            aggs[num] = F.sum(F.coalesce(F.col(args[0]), F.lit(0.0))).alias(num)
+            aggs[den] = F.sum(F.coalesce(F.col(args[1]), F.lit(0.0))).alias(den)
+            outputs.append(F.when(F.col(den) != 0, F.col(num) / F.col(den)).alias(name))
+    grouped = base.groupBy(*keys).agg(*aggs.values()).select(*keys, *outputs)
+    met_cond = clause_condition(metric_clauses, {c: F.col(c) for c in grouped.columns}, "metric")
+    if met_cond is not None:
+        grouped = grouped.where(met_cond)
+    if add_flags and "source" in keys:
+        grouped = grouped.withColumn("is_google_organic", H.is_google_organic(F.col("source"), F.col("medium")))
+    if add_flags and "user_type" in keys:
+        grouped = grouped.withColumn("is_new_user", H.is_new_user(F.col("user_type")))
+    if order_by_metric is not None:
+        name = HIT_METRICS[order_by_metric[3:] if order_by_metric.startswith("ga:") else order_by_metric][0]
+        grouped = grouped.orderBy(F.col(name).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])
+        if limit is not None:
+            grouped = grouped.limit(limit)
+    return grouped
+
+
+def run_analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sessions, transactions, revenue, visitors and conversion rate by device and channel, with flags."""
+    return analytics_report(
+        _hits(spark, folder), read_table(spark, folder, COUNTRY_CODES),
+        ["ga:month", "deviceCategory", "sessionSourceMedium"],
+        ["sessions", ["transactions", "itemRevenue"], "users", "transactionsPerSession"],
+        add_flags=True,
+    )
