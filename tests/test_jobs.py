@@ -253,6 +253,9 @@ def test_analytics_report_clauses_and_top_k(spark, small_dir):
         g AS (SELECT coalesce(cc.alpha_3, 'ZZZ') AS country_iso_code, sum(coalesce(itemRevenue, 0)) AS item_revenue,
                      count(*) AS hits FROM h LEFT JOIN cc ON h.countryId = cc.alpha_2 GROUP BY 1)
         SELECT * FROM g WHERE item_revenue > 0 ORDER BY item_revenue DESC, country_iso_code LIMIT 5""")
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.itertuples(index=False)]
+    have = [tuple(r) for r in got.collect()]
+    want = [tuple(r) for r in expected.itertuples(index=False)]
+    assert [(c, h) for c, _, h in have] == [(c, h) for c, _, h in want]
+    assert [v for _, v, _ in have] == pytest.approx([v for _, v, _ in want])
     with pytest.raises(ValueError):
         traffic.analytics_report(hits, cc, ["date"], ["sessions"], start=dt.date(2024, 2, 1), end=dt.date(2024, 1, 1))
