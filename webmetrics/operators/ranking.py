@@ -11,8 +11,10 @@ Neither operator sends a whole group, or the whole table, to one task:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -55,9 +57,11 @@ def dense_row_id(
 ) -> DataFrame:
     """Prepend a zero-based dense ``name`` numbering rows by ``order_col`` (unique, non-null).
 
-    Range boundaries come from approximate quantiles of ``order_col``; each
-    range is numbered with a window partitioned by the range, and the ranges'
-    cumulative counts (one row per range) give the offsets.
+    Range boundaries come from approximate quantiles of ``order_col`` and a
+    ``Bucketizer`` assigns each row its range by binary search, so the number
+    of ranges can grow with the data.  Each range is numbered with a window
+    partitioned by the range, and the ranges' cumulative counts (one row per
+    range, ``rows / rows_per_range`` rows in all) give the offsets.
     """
     n = df.count()
     if n == 0:
@@ -65,10 +69,12 @@ def dense_row_id(
     n_ranges = max(1, -(-n // rows_per_range))
     probs = [i / n_ranges for i in range(1, n_ranges)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(order_col) > F.lit(b), 1).otherwise(0)
-    ranged = df.withColumn("_range", bucket.cast("int"))
+    if bounds:
+        keyed = df.withColumn("_key", F.col(order_col).cast("double"))
+        bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_key", outputCol="_rf")
+        ranged = bucketizer.transform(keyed).withColumn("_range", F.col("_rf").cast("int")).drop("_key", "_rf")
+    else:
+        ranged = df.withColumn("_range", F.lit(0))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
