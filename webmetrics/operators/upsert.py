@@ -1,13 +1,14 @@
 """Keyed tables maintained by merging batches of candidate rows.
 
 A keyed table is a folder of immutable *deltas*, one per merged batch
-(``<table>/batch=<id>``).  Merging a batch appends its candidates; reading
-the table keeps, per key, the winner by a fixed ordering (see
+(``<table>/delta=<batch id>-<attempt>``).  Merging a batch appends its
+candidates as a new delta and never rewrites or removes an existing one;
+reading the table keeps, per key, the winner by a fixed ordering (see
 :func:`webmetrics.operators.dedupe.latest_by`).  Because the winner is a
-maximum, merging is idempotent and order-free: replaying a batch, merging
-batches in another order, or re-running after a stop all read back the same
-table.  A batch written by a job that failed before its commit leaves no
-visible files, so a restart simply writes it again.  Writes cost the size of
+maximum, merging is idempotent and order-free: replaying a batch (which adds
+an identical delta), merging batches in another order, or re-running after a
+stop all read back the same table.  A batch written by a job that failed
+before its commit leaves no visible files.  Writes cost the size of
 the batch, not of the table; reads are one aggregation with map-side
 combining.
 """
@@ -19,23 +20,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from webmetrics.storage import path_exists
+from webmetrics.storage import glob_matches, path_exists
 
 
 def delta_path(table_path: str, batch_id: str | int) -> str:
-    return f"{table_path.rstrip('/')}/batch={batch_id}"
+    return f"{table_path.rstrip('/')}/delta={batch_id}-{uuid.uuid4().hex}"
 
 
 def append_delta(df: DataFrame, table_path: str, batch_id: str | int | None = None) -> str:
-    """Write one batch of candidates as its own delta; re-writing a batch id replaces it."""
-    bid = uuid.uuid4().hex if batch_id is None else batch_id
-    path = delta_path(table_path, bid)
-    df.write.mode("overwrite").parquet(path)
+    """Write one batch of candidates as a new delta of the table."""
+    path = delta_path(table_path, "batch" if batch_id is None else batch_id)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_deltas(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """All candidate rows of a keyed table (empty with ``schema`` when nothing was merged yet)."""
-    if not path_exists(spark, table_path):
+    pattern = f"{table_path.rstrip('/')}/delta=*"
+    if not path_exists(spark, table_path) or not glob_matches(spark, pattern):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/batch=*")
+    return spark.read.schema(schema).parquet(pattern)
