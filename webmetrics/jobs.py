@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "approx_users_by_landing_page": traffic.run_approx_users_by_landing_page,
     "analytics_report": traffic.run_analytics_report,
     "ingest_search_reports": search.run_ingest_search_reports,
+    "scan_search": search.run_scan_search,
     "search_report": search.run_search_report,
     "position_bins": search.run_position_bins,
     "question_position_bands": search.run_question_position_bands,
@@ -70,6 +71,10 @@ JOBS: dict[str, Job] = {
     "scan_keyword_history": keywords.run_scan_keyword_history,
     "volume_trend_coef": keywords.run_volume_trend_coef,
     "union_markets": keywords.run_union_markets,
+    "volume_lags": keywords.run_volume_lags,
+    "volume_averages": keywords.run_volume_averages,
+    "keyword_monthly_volume": keywords.run_keyword_monthly_volume,
+    "keyword_variants": keywords.run_keyword_variants,
     "keyword_history_metrics": keywords.run_keyword_history_metrics,
     "keyword_history_monthly": keywords.run_keyword_history_monthly,
     "keyword_plan_metrics": keywords.run_keyword_plan_metrics,

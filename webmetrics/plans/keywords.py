@@ -112,6 +112,58 @@ def run_volume_trend_coef(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("request_id", "location_codes", "position", V.trend_coefficient(F.col("volume_trend")).alias("volume_trend_coef"))
 
 
+SCAN_KEY = ["request_id", "location_codes", "position", "query"]
+
+
+def volume_lags(rows: DataFrame) -> DataFrame:
+    """Latest, previous and year-ago points of each returned series, with their differences."""
+    v = F.col("volume_trend")
+    return rows.select(
+        *SCAN_KEY, V.latest(v).alias("volume"), V.nth_last(v, 2).alias("volume_last_month"),
+        V.nth_last(v, 12).alias("volume_last_year"),
+        (V.latest(v) - V.nth_last(v, 2)).alias("volume_mom"), (V.latest(v) - V.nth_last(v, 12)).alias("volume_yoy"),
+    )
+
+
+def run_volume_lags(spark: SparkSession, folder: str) -> DataFrame:
+    return volume_lags(history_scan(_pages(spark, folder)))
+
+
+def volume_averages(rows: DataFrame) -> DataFrame:
+    """Mean of the last 3, 6 and 12 points of each returned series (or of as many as exist)."""
+    v = F.col("volume_trend")
+    return rows.select(*SCAN_KEY, *[V.mean_of_last(v, n).alias(f"volume_{n}monthavg") for n in (3, 6, 12)])
+
+
+def run_volume_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return volume_averages(history_scan(_pages(spark, folder)))
+
+
+def monthly_volume(rows: DataFrame) -> DataFrame:
+    """One row per returned keyword and series point with a month enum 2..13, dated the 15th."""
+    pts = _explode_series(rows)
+    return pts.select(*SCAN_KEY, F.col("_point").cast("int").alias("point"), F.col("_rd").alias("record_date"),
+                      F.col("_pv").alias("volume"))
+
+
+def run_keyword_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_volume(history_scan(_pages(spark, folder)))
+
+
+def keyword_variants(pages: DataFrame) -> DataFrame:
+    """One row per returned text and each of its close variants, all carrying the text's measures."""
+    results = K.history_results(K.parse_keyword_pages(pages, [K.HISTORICAL]))
+    names = F.concat(F.array(F.col("query")), F.coalesce(F.col("close_variants"), F.array().cast("array<string>")))
+    return results.select(
+        "request_id", "location_codes", "position", "query", "avg_searches", F.posexplode(names).alias("variant_position", "keyword")
+    ).select("request_id", "location_codes", "position", F.col("variant_position").cast("int").alias("variant_position"),
+             "query", "keyword", F.lit(OBTAINED).alias("status"), "avg_searches")
+
+
+def run_keyword_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_variants(_pages(spark, folder))
+
+
 def run_union_markets(spark: SparkSession, folder: str) -> DataFrame:
     rows = history_scan(_pages(spark, folder))
     return rows.select("request_id", "country_iso_code", "position", "query", "avg_searches")

@@ -67,6 +67,10 @@ def search_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def run_scan_search(spark: SparkSession, folder: str) -> DataFrame:
+    return S.scan_search_rows(_pages(spark, folder)).select(*S.RAW_SCAN_COLUMNS)
+
+
 def run_search_report(spark: SparkSession, folder: str) -> DataFrame:
     return search_report(S.search_rows(_pages(spark, folder)))
 

@@ -131,3 +131,27 @@ def search_rows(pages: DataFrame) -> DataFrame:
     for the query dimension; :data:`SEARCH_ROW_COLUMNS` is the public schema.
     """
     return normalize_search_rows(explode_rows(latest_fetch_pages(parse_search_pages(pages))))
+
+
+RAW_SCAN_COLUMNS = [
+    "site_id", "report_id", "request_id", "page_no", "fetched_at", "row_no", "search_type", "response_aggregation_type",
+    *SEARCH_DIMENSIONS, *SEARCH_METRICS,
+]
+
+
+def scan_search_rows(pages: DataFrame) -> DataFrame:
+    """Every landed search row (repeats kept) with each key spread over its named dimension, not normalised."""
+    parsed = pages.where(F.col("error").isNull()).select(
+        *PAGE_COLUMNS, "search_type", F.from_json("payload", SEARCH_PAYLOAD_SCHEMA).alias("_j")
+    ).where(F.col("_j.rows").isNotNull())
+    exploded = parsed.select(
+        *PAGE_COLUMNS, "search_type", F.col("_j.responseAggregationType").alias("response_aggregation_type"),
+        F.posexplode("_j.rows").alias("row_no", "_r"),
+    )
+    dims, keys = F.col("dimensions"), F.col("_r.keys")
+    return exploded.select(
+        "site_id", "report_id", "request_id", "page_no", "fetched_at", F.col("row_no").cast("int").alias("row_no"),
+        "search_type", "response_aggregation_type",
+        *[dimension_value(dims, keys, d).alias(d) for d in SEARCH_DIMENSIONS],
+        *[F.col(f"_r.{m}").try_cast("double").alias(m) for m in SEARCH_METRICS],
+    )
