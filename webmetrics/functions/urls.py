@@ -24,8 +24,12 @@ HOST_PREFIX_PATTERN = r"^(?:https?://)?[^/]*(/.*)"
 
 
 def strip_host(url: Column) -> Column:
-    """Drop scheme and host; text without a path is returned unchanged."""
-    return F.when(url.rlike(HOST_PREFIX_PATTERN), F.regexp_extract(url, HOST_PREFIX_PATTERN, 1)).otherwise(url)
+    """Drop scheme and host; text without a path is returned unchanged.
+
+    The path group always starts with ``/``, so an empty extract means no match.
+    """
+    path = F.regexp_extract(url, HOST_PREFIX_PATTERN, 1)
+    return F.when(path != "", path).otherwise(url)
 
 
 def cut_query(url: Column) -> Column:

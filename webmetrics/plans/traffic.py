@@ -62,8 +62,13 @@ def traffic_report(
 ) -> DataFrame:
     """Revenue, quantity, sessions and users by day, landing page, channel and country."""
     record_date = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
+    dhm = F.col("dateHourMinute")
+    # Twelve-digit yyyyMMddHHmm text sorts like time, so the range is a plain text comparison.
+    in_range = dhm.rlike(dates.DATE_HOUR_MINUTE_PATTERN) & dhm.between(
+        start.strftime("%Y%m%d") + "0000", end.strftime("%Y%m%d") + "2359"
+    )
     base = distinct_copies(
-        hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN)),
+        hits.where(in_range),
         [
             "hit_id", "site_id",
             record_date.alias("record_date"),
@@ -72,7 +77,7 @@ def traffic_report(
             H.medium_of(F.col("sessionSourceMedium")).alias("medium"),
             "countryId", "clientId", "itemRevenue", "itemQuantity", "sessions", "transactions",
         ],
-    ).where(F.col("record_date").between(F.lit(start), F.lit(end)))
+    ).where(F.col("record_date").isNotNull())
     keyed = with_country_iso3(base, country_codes, "countryId")
     return keyed.groupBy("site_id", "record_date", "landing_page", "source", "medium", "country_iso_code").agg(
         F.sum(H.zero_if_null(F.col("itemRevenue"))).alias("item_revenue"),
@@ -522,13 +527,16 @@ def run_join_on_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_brand_month(hits: DataFrame, rules: labels.Rules = labels.PRODUCT_BRAND_RULES) -> DataFrame:
     """Item revenue, quantity and hits per site, month and product brand."""
-    name = F.col("productName")
+    # The cleaned name is its own column so each rule tests it without cleaning the text again.
+    named = hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN)).withColumn(
+        "_product", clean_name(F.col("productName"))
+    )
     base = distinct_copies(
-        hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN)),
+        named,
         [
             "hit_id", "site_id",
             dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("day"),
-            labels.first_matching_label(clean_name(name), rules).alias("brand"),
+            labels.first_matching_label(F.col("_product"), rules).alias("brand"),
             "itemRevenue", "itemQuantity",
         ],
     ).where(F.col("day").isNotNull())
