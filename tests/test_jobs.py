@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index
