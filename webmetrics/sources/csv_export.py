@@ -34,7 +34,7 @@ def read_export_type(spark: SparkSession, root: str, export_type: str) -> DataFr
     files = f"{root.rstrip('/')}/{export_type}_results/*/*.csv"
     if not glob_matches(spark, files):
         return None
-    raw = spark.read.option("header", True).option("escape", '"').csv(files)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(files)
     cols = [c for c in raw.columns]
     values = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(f"`{c}`") for c in cols]))
     out = raw.select(F.col("_metadata.file_path").alias("source_file"), values.alias("values"))
