@@ -88,6 +88,10 @@ def test_search_daily_merge_is_order_free_and_idempotent(spark, small_dir):
     expected = duckdb_rows(small_dir, reference_sql("upsert_search_daily"))
     assert_same_rows(merged, expected)
     assert merged.count() == one_shot.count()
+    compacted = tempfile.mkdtemp(prefix="run-daily-compact-")
+    search.compact_search_daily(spark, table, compacted)
+    search.merge_search_daily(batches[0], compacted, "after")
+    assert_same_rows(search.read_search_daily(spark, compacted), expected)
 
 
 def test_url_index_status_merge_is_order_free(spark, small_dir):
@@ -98,6 +102,10 @@ def test_url_index_status_merge_is_order_free(spark, small_dir):
     inspection.merge_url_index_status(pages, table, "again")
     expected = duckdb_rows(small_dir, reference_sql("upsert_url_index_status"))
     assert_same_rows(inspection.read_url_index_status(spark, table), expected)
+    compacted = tempfile.mkdtemp(prefix="run-index-compact-")
+    inspection.compact_url_index_status(spark, table, compacted)
+    inspection.merge_url_index_status(pages, compacted, "after")
+    assert_same_rows(inspection.read_url_index_status(spark, compacted), expected)
 
 
 def _split_table(src_folder, dst_folder, name, parts, extra_rows_from=None):

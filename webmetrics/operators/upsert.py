@@ -40,3 +40,15 @@ def read_deltas(spark: SparkSession, table_path: str, schema: T.StructType) -> D
     if not path_exists(spark, table_path) or not glob_matches(spark, pattern):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(pattern)
+
+
+def compact_into(winners: DataFrame, new_table_path: str) -> str:
+    """Start a new keyed table whose first delta holds the current winners of an old one.
+
+    Reading a keyed table merges all of its deltas, so its cost grows with the
+    number of merged batches.  Compaction writes the winners once into a new
+    table (a new path; the old table is left as it is), after which new
+    batches merge into the new table and reads touch one compacted delta plus
+    the batches since.
+    """
+    return append_delta(winners, new_table_path, "compacted")

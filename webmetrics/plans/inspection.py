@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from webmetrics.functions import dates, urls
 from webmetrics.operators.dedupe import latest_by
-from webmetrics.operators.upsert import append_delta, read_deltas
+from webmetrics.operators.upsert import append_delta, compact_into, read_deltas
 from webmetrics.plans.traffic import write_partitioned
 from webmetrics.sources import inspection as I
 from webmetrics.sources import search as S
@@ -125,6 +125,17 @@ def read_url_index_status(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def compact_url_index_status(spark: SparkSession, table_path: str, new_table_path: str) -> None:
+    """Copy the index-status table's candidates, one per (url, request), into a fresh keyed table.
+
+    The per-URL inspection count needs every distinct inspection, so the
+    compacted table keeps one candidate row per inspection rather than one
+    row per URL.
+    """
+    cands = read_deltas(spark, table_path, INDEX_CANDIDATE_SCHEMA)
+    compact_into(cands.distinct(), new_table_path)
+
+
 def run_upsert_url_index_status(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     path = work_dir(spark, "url_index_status")

@@ -19,7 +19,7 @@ from webmetrics.functions import intent
 from webmetrics.functions.sketches import approx_distinct
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index, band_table
 from webmetrics.operators.dedupe import latest_by
-from webmetrics.operators.upsert import append_delta, read_deltas
+from webmetrics.operators.upsert import append_delta, compact_into, read_deltas
 from webmetrics.plans.traffic import write_partitioned
 from webmetrics.sources import search as S
 from webmetrics.sources.tables import SEARCH_PAGES, read_table
@@ -316,6 +316,12 @@ def read_search_daily(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def compact_search_daily(spark: SparkSession, table_path: str, new_table_path: str) -> None:
+    """Copy the daily table's current winners into a fresh keyed table at ``new_table_path``."""
+    cands = read_deltas(spark, table_path, DAILY_CANDIDATE_SCHEMA)
+    compact_into(latest_by(cands, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES), new_table_path)
+
+
 def run_upsert_search_daily(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     path = work_dir(spark, "search_daily")
