@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from webmetrics.functions import dates
 from webmetrics.operators.dedupe import latest_by
@@ -100,15 +101,14 @@ def read_hourly_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def _drain_updates(updates: DataFrame, table_path: str, checkpoint_path: str) -> None:
+def _start_updates(updates: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
     def sink(batch: DataFrame, epoch: int) -> None:
         append_delta(batch.withColumn("_epoch", F.lit(epoch).cast("bigint")), table_path, epoch)
 
-    query = (
+    return (
         updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
         .foreachBatch(sink).trigger(availableNow=True).start()
     )
-    query.awaitTermination()
 
 
 def run_hourly_traffic_stream(spark: SparkSession, folder: str, table_path: str, checkpoint_path: str,
@@ -117,13 +117,17 @@ def run_hourly_traffic_stream(spark: SparkSession, folder: str, table_path: str,
 
     Two streaming aggregations run side by side, one over distinct hits and
     one over first sightings of a visitor in an hour; each micro-batch writes
-    the hours it changed as a delta named by its batch id, so a replayed
-    batch replaces its own output.
+    the hours it changed as a delta tagged with its batch id, and a read keeps
+    each hour's latest update.
     """
     use_disk_backed_state(spark)
     stream = read_stream(spark, folder, TRAFFIC_HITS, max_files_per_trigger)
-    _drain_updates(hourly_hit_totals(stream), f"{table_path}/totals", f"{checkpoint_path}/totals")
-    _drain_updates(hourly_visitor_counts(stream), f"{table_path}/visitors", f"{checkpoint_path}/visitors")
+    running = [
+        _start_updates(hourly_hit_totals(stream), f"{table_path}/totals", f"{checkpoint_path}/totals"),
+        _start_updates(hourly_visitor_counts(stream), f"{table_path}/visitors", f"{checkpoint_path}/visitors"),
+    ]
+    for query in running:
+        query.awaitTermination()
 
 
 def run_stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
