@@ -233,3 +233,14 @@ def test_twelve_zero_months(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 31),)], "d date")
     got = df.select(series.twelve_months_before(F.col("d"))).first()[0]
     assert got[0] == dt.date(2023, 3, 15) and got[-1] == dt.date(2024, 2, 15) and len(got) == 12
+
+
+def test_country_lookup_is_bounded_whatever_the_input(spark):
+    from webmetrics.functions.geo import alpha2_to_alpha3_table
+
+    # Made-up keys of the wrong shape, far more of them than there are country codes.
+    junk = [(f"Country {i}", f"k{i}", f"K{i:03d}", None) for i in range(2000)]
+    real = [("United Kingdom", "GB", "GBR", 826), ("France", "FR", "FRA", 250), ("Duplicate", "GB", "GBX", None)]
+    codes = spark.createDataFrame(junk + real + [("Null", None, "NUL", None)], "country string, alpha_2 string, alpha_3 string, numeric int")
+    lookup = {r["alpha_2"]: r["alpha_3"] for r in alpha2_to_alpha3_table(codes).collect()}
+    assert lookup == {"GB": "GBR", "FR": "FRA"}
