@@ -54,3 +54,19 @@ def latest_by(
         .agg(F.max(packed).alias("_w"))
         .select(*keys, *[F.col("_w")[n].alias(n) for n in value_names])
     )
+
+
+def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """For each key, the whole row that is smallest by ``order``.
+
+    ``order`` is compared lexicographically (pass ``c.isNull()`` before ``c``
+    to put nulls last), then the remaining columns break ties, so the winner
+    is deterministic.  A min over one packed struct is reduced inside every
+    map task, so the copies of one hot key never meet in a single task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    order_names = [f"_o{i}" for i in range(len(order))]
+    packed = F.struct(*[c.alias(n) for c, n in zip(order, order_names)], *[F.col(c) for c in rest])
+    return df.groupBy(*keys).agg(F.min(packed).alias("_w")).select(
+        *[F.col(c) if c in keys else F.col("_w")[c].alias(c) for c in df.columns]
+    )

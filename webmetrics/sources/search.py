@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from webmetrics.functions import intent, urls
+from webmetrics.operators.dedupe import earliest_by
 
 SEARCH_METRICS = ["clicks", "impressions", "ctr", "position"]
 SEARCH_DIMENSIONS = ["date", "country", "device", "page", "query"]
@@ -42,14 +42,15 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
 def one_copy_per_page(parsed: DataFrame) -> DataFrame:
     """Keep the earliest-landed copy of each ``(request_id, page_no)``.
 
-    Ties on ``fetched_at`` go to the smallest ``site_id``, then ``report_id``.
-
-    The window groups hold the copies of one page only, so they stay tiny.
+    Ties on ``fetched_at`` go to the smallest ``site_id``, then ``report_id``
+    (nulls last).  Copies are reduced by aggregation, so a page landed many
+    times never gathers its copies in one task.
     """
-    w = Window.partitionBy("request_id", "page_no").orderBy(
-        F.col("fetched_at").asc(), F.col("site_id").asc_nulls_last(), F.col("report_id").asc_nulls_last()
+    return earliest_by(
+        parsed,
+        ["request_id", "page_no"],
+        [F.col("fetched_at"), F.col("site_id").isNull(), F.col("site_id"), F.col("report_id").isNull(), F.col("report_id")],
     )
-    return parsed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def latest_fetch_requests(parsed: DataFrame) -> DataFrame:
