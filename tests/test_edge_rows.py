@@ -113,6 +113,19 @@ def test_page_validation_reasons(spark):
     ]
 
 
+def test_many_copies_of_one_page_leave_exactly_one_good(spark):
+    later = T0 + dt.timedelta(hours=1)
+    copies = [("hot", 0, T0, None, '{"rows": []}')] * 300 + [("hot", 0, later, None, '{"rows": []}')] * 50
+    other = [("hot", 1, T0, None, '{"rows": []}'), ("cold", 0, None, None, '{"a": 1}'), ("cold", 0, T0, None, '{"a": 1}')]
+    pages = spark.createDataFrame(copies + other, "request_id string, page_no int, fetched_at timestamp_ntz, error string, payload string")
+    out = quality.check_pages(pages.repartition(9), "t").cache()
+    good = sorted((r["request_id"], r["page_no"], str(r["fetched_at"])) for r in out.where("ok").collect())
+    assert out.count() == len(copies) + len(other)
+    # One good copy per (request, page, payload); an unknown fetch time is never the first copy.
+    assert good == [("cold", 0, "2024-01-02 03:04:05"), ("hot", 0, "2024-01-02 03:04:05"), ("hot", 1, "2024-01-02 03:04:05")]
+    assert out.where("reason = 'duplicate'").count() == 349 + 1
+
+
 def test_clause_operators(spark):
     df = spark.createDataFrame([("Mobile Shop",), ("mobile",), ("tablet pro",), (None,)], "d string")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index
 from webmetrics.operators.components import connected_components
-from webmetrics.operators.dedupe import latest_by
+from webmetrics.operators.dedupe import earliest_by, latest_by
 from webmetrics.operators.joins import null_safe_join
 from webmetrics.operators.ranking import dense_row_id, top_k_per_group
 from webmetrics.plans.search import position_bands
@@ -107,3 +107,23 @@ def test_latest_by_is_order_free(spark):
     df = spark.createDataFrame(rows, "k string, t int, r string, x string")
     got = {r["k"]: (r["t"], r["r"], r["x"]) for r in latest_by(df, ["k"], ["t", "r"], ["t", "r", "x"]).collect()}
     assert got == {"u": (3, "r2", "b"), "v": (2, "r1", None)}
+
+
+def test_earliest_by_matches_brute_force_with_nulls_last(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        key = rng.choice(["a", "b", "c", None])
+        # One hot key holds most rows, with many ties on the ordering columns.
+        if rng.random() < 0.6:
+            key = "hot"
+        rows.append((key, rng.choice([1, 2, 3]), rng.choice(["x", "y", None]), f"v{i:04d}"))
+    df = spark.createDataFrame(rows, "k string, t int, s string, v string").repartition(7)
+    got = {r["k"]: (r["t"], r["s"], r["v"]) for r in
+           earliest_by(df, ["k"], [F.col("t"), F.col("s").isNull(), F.col("s")]).collect()}
+    want = {}
+    for k, t, s_, v in rows:
+        rank = (t, s_ is None, s_ or "", v)
+        if k not in want or rank < want[k][0]:
+            want[k] = (rank, (t, s_, v))
+    assert got == {k: w[1] for k, w in want.items()}
