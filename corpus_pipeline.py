@@ -22,7 +22,7 @@ from webmetrics.storage import work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't score as toxic."""
     scored = score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"), keep=docs.columns)
-    return scored.where(F.col("score") < THRESHOLD).select(docs.columns)
+    return scored.where(F.col(scored.columns[-1]) < THRESHOLD).select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

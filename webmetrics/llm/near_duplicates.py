@@ -82,7 +82,7 @@ def _band_signatures(sets: list[np.ndarray], bands: np.ndarray) -> tuple[np.ndar
     counts = np.zeros(len(contents), np.int64)
     for deal in range(-(-PARTITIONS // (FIRST_BAND * 2 // PARTITION_SIZE))):
         own = partitions[owners].astype(np.uint64)
-        drawn = _mix(shingles + _A * np.arange(1, 9, dtype=np.uint64)[deal])
+        drawn = _mix(shingles + np.uint64((deal + 1) * int(_A) % 2**64))
         slots = (drawn >> np.uint64(8)) % own + np.uint64(deal) * own
         used = slots < PARTITIONS
         at = (owners[used] * PARTITIONS + slots[used].astype(np.int64)) * PARTS + (drawn[used] % np.uint64(PARTS)).astype(np.int64)

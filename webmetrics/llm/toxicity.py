@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from .columns import unused
+
 #: Labelled documents of either class to learn from at most, and characters of each that are used for that.
 TRAINING_DOCS, TRAINING_CHARS = 3000, 20_000
 #: Words of a window, bytes of ordinary text in both dictionaries, and the score at the threshold.
@@ -117,17 +119,19 @@ def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[pd.DataFrame, fl
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``), having learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Returns a row per document: the columns ``keep`` and last ``score`` from 0 to 1; from ``THRESHOLD`` on it counts as toxic. Whole
+    Returns a row per document: the columns ``keep`` and last ``score`` (underscores
+    are put in front if that is taken) from 0 to 1; from ``THRESHOLD`` on it counts as toxic. Whole
     texts are scored, and nothing but texts. A null text counts as empty, which scores low as far as empty windows
     say nothing toxic. Labels without a value or document are left out; of repeated ones the highest counts. Without
     labelled documents of both classes nothing can be learned and all scores are 0. Repeated documents are scored each.
     """
     kept = [F.col(f"`{column}`") for column in keep]
+    name = unused(docs.select(kept), "score")
     known, weight = _training_rows(docs, labels)
     texts, toxic = known["text"].fillna("").tolist(), known["toxic"].to_numpy(float)
     held = np.arange(len(known)) % 3 == 0
     if len(set(toxic[held])) < 2 or len(set(toxic[~held])) < 2:
-        return docs.select(*kept, F.lit(0.0).alias("score"))
+        return docs.select(*kept, F.lit(0.0).alias(name))
     dictionaries = train_dictionaries([t for t, h in zip(texts, held) if not h], toxic[~held])
     gains = window_gains(dictionaries)
     slopes, offset = fit_curve(np.array([features(gains(t)) for t, h in zip(texts, held) if h]), toxic[held], weight)
@@ -139,7 +143,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("d
             at = np.array([features(gains(text or "")) for text in batch]).reshape(-1, len(slopes)) @ slopes + offset
             yield pd.Series(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
-    return docs.select(*kept, score("text").alias("score"))
+    return docs.select(*kept, score("text").alias(name))
 
 
 def run_score_toxicity(spark, folder: str) -> DataFrame:
