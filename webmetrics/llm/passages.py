@@ -10,7 +10,7 @@ group. A first pass ships only those hashes, as most stretches have one that no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,20 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Bytes of the shortest passage, and of the anchor that it is grouped by.
 PASSAGE, ANCHOR = 50, 16
-#: Bytes of text that a task works on at once, and that a group of anchors or of stretches stands for.
-SLICE_BYTES, ANCHOR_GROUP_BYTES, STRETCH_GROUP_BYTES = 1 << 22, 1 << 24, 1 << 22
+#: Bytes of text that a task works on at once, that a group of documents or anchors has, and that one of stretches stands for.
+SLICE_BYTES, HOME_BYTES, STRETCH_GROUP_BYTES = 1 << 22, 1 << 24, 1 << 22
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Ids, text as bytes, where each document begins (and the last one ends), and the first row's number."""
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, text as bytes, and where each document begins and the last one ends."""
     texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     ids, at = batch["doc_id"].to_numpy(zero_copy_only=False), 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        yield ids[at:end], data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], at
+        yield ids[at:end], data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
 
 
@@ -89,17 +89,17 @@ def _anchors(docs: DataFrame, groups: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, offsets, _ in _slices(batch):
+            for ids, data, offsets in _slices(batch):
                 doc, first, _, anchors = stretches(data, offsets)
+                starts = (first - offsets[doc]).astype(np.int32)
                 order = np.lexsort((doc, anchors))
-                doc, anchors = doc[order], anchors[order]
-                starts = (first[order] - offsets[doc]).astype(np.int32)
-                ends = _runs(anchors)
-                repeats = doc[ends[:-1]] != doc[ends[1:] - 1]
-                known = np.repeat(repeats, np.diff(ends))
+                ends = _runs(anchors[order])
+                repeats = doc[order[ends[:-1]]] != doc[order[ends[1:] - 1]]
+                known = np.empty(len(doc), bool)
+                known[order] = np.repeat(repeats, np.diff(ends))
                 codes = (anchors >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                 part = (anchors % np.uint64(groups)).astype(np.int64)
-                heads = ends[:-1][repeats]
+                heads = order[ends[:-1][repeats]]
                 yield _by_group(
                     np.r_[np.where(known, doc % groups, part), part[heads]],
                     {
@@ -112,28 +112,48 @@ def _anchors(docs: DataFrame, groups: int) -> DataFrame:
     return docs.mapInArrow(find, "part long, codes binary, ids binary, starts binary")
 
 
-def _shared_anchors(group: pa.Table) -> pa.Table:
-    """By document, the starts of the stretches whose anchor another document has too."""
-    codes, ids, starts = (_joined(group, name, kind) for name, kind in (("codes", "u4"), ("ids", "i8"), ("starts", "i4")))
-    order = np.lexsort((ids, codes))
-    ends = _runs(codes[order])
-    repeats = (ids[order][ends[:-1]] != ids[order][ends[1:] - 1]) | (codes[order][ends[:-1]] == 0)
-    chosen = order[np.repeat(repeats, np.diff(ends))]
-    found = _by_group(ids[chosen], {"starts": starts[chosen]})
-    return pa.Table.from_batches([found.rename_columns(["doc_id", "starts"])])
+def _homes(ids: np.ndarray, homes: int, columns: dict[str, np.ndarray]) -> pa.Table:
+    """What was found about documents, sorted by id and packed by the group that their texts are in."""
+    order = np.argsort(ids, kind="stable")
+    columns = {"ids": ids.astype(np.int64)} | columns
+    found = _by_group(ids[order] % homes, {name: values[order] for name, values in columns.items()})
+    return pa.Table.from_batches([found]).rename_columns(["home", *columns])
+
+
+def _shared_anchors(homes: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the starts of the stretches whose anchor another document has too."""
+
+    def find(group: pa.Table) -> pa.Table:
+        codes, ids, starts = (_joined(group, name, kind) for name, kind in (("codes", "u4"), ("ids", "i8"), ("starts", "i4")))
+        order = np.lexsort((ids, codes))
+        ends = _runs(codes[order])
+        repeats = (ids[order][ends[:-1]] != ids[order][ends[1:] - 1]) | (codes[order][ends[:-1]] == 0)
+        chosen = order[np.repeat(repeats, np.diff(ends))]
+        return _homes(ids[chosen], homes, {"starts": starts[chosen]})
 
+    return find
+
+
+def _by_document(found: pa.Table, kinds: dict[str, str]) -> Callable[[int], list[np.ndarray]]:
+    """A function that gives what a group has about one document."""
+    ids = _joined(found, "ids", "i8")
+    order = np.argsort(ids, kind="stable")
+    ids, columns = ids[order], [_joined(found, name, kind)[order] for name, kind in kinds.items()]
+    return lambda own: [c[np.searchsorted(ids, own) : np.searchsorted(ids, own, "right")] for c in columns]
 
-def _stretches(docs: DataFrame, groups: int) -> DataFrame:
-    """Stretches of text by group, of ``docs`` with the ``starts`` of those that may repeat.
+
+def _stretches(groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives the stretches of a group of documents that may repeat, by group of their own.
 
     Of equal ones in a slice only that of the first document is sent with its text; for others it is known to repeat.
     """
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, data, offsets, row in _slices(batch):
+    def find(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        results, starts_of = [], _by_document(shared, {"starts": "i4"})
+        for batch in docs.combine_chunks().to_batches():
+            for ids, data, offsets in _slices(batch):
                 doc, first, last, anchors = stretches(data, offsets)
-                wanted = [np.frombuffer(b"".join(x), "i4") for x in batch["starts"].slice(row, len(ids)).to_pylist()]
+                wanted = [starts_of(own)[0] for own in ids.tolist()]
                 sizes = list(map(len, wanted))
                 wanted = np.concatenate([*wanted, np.zeros(0, "i4")]) + np.repeat(offsets[:-1], sizes)
                 chosen = np.flatnonzero(np.isin(first, wanted))
@@ -157,9 +177,13 @@ def _stretches(docs: DataFrame, groups: int) -> DataFrame:
                 )
                 ends = _runs(part[order])
                 text = [b"".join(texts[i] for i in order[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-                yield found.append_column("text", pa.array(text, pa.binary()))
+                results.append(found.append_column("text", pa.array(text, pa.binary())))
+        return pa.Table.from_batches(results, STRETCHES)
 
-    return docs.mapInArrow(find, "part long, ids binary, starts binary, sizes binary, sent binary, text binary")
+    return find
+
+
+STRETCHES = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in ("ids", "starts", "sizes", "sent", "text"))])
 
 
 def earlier_matches(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,52 +205,55 @@ def earlier_matches(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np
     return owner[repeated], place[repeated]
 
 
-def _repeated_spans(group: pa.Table) -> pa.Table:
-    """Parts of documents that are covered by passages of earlier ones."""
-    kinds = (("ids", "i8"), ("starts", "i4"), ("sizes", "u1"), ("sent", "u1"))
-    ids, starts, sizes, sent = (_joined(group, name, kind).astype(np.int64) for name, kind in kinds)
-    text, ends = b"".join(group["text"].to_pylist()), np.cumsum(sent)
-    order = np.argsort(ids, kind="stable")
-    seen: dict[bytes, int] = {}
-    copies, firsts, texts = [], [], []
-    for i, end, size, own in zip(order.tolist(), ends[order].tolist(), sent[order].tolist(), ids[order].tolist()):
-        stretch = text[end - size : end]
-        if not size or seen.get(stretch, own) != own:
-            copies.append(i)
-        else:
-            seen[stretch] = own
-            firsts.append(i)
-            texts.append(stretch)
-    found = [(ids[copies], starts[copies], starts[copies] + sizes[copies])]
-    if texts:
-        firsts = np.array(firsts)
-        owner, place = earlier_matches(texts, ids[firsts])
-        new = np.flatnonzero((np.diff(owner) != 0) | (np.diff(place) != 1)) + 1
-        heads, tails = (np.r_[0, new], np.r_[new, len(owner)] - 1) if len(owner) else (new, new)
-        of = firsts[owner[heads]]
-        found.append((ids[of], starts[of] + place[heads], starts[of] + place[tails] + PASSAGE))
-    return pa.table(dict(zip(("doc_id", "start", "stop"), map(np.concatenate, zip(*found)))))
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_spans(homes: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the parts of documents that are covered by passages of earlier ones."""
+
+    def find(group: pa.Table) -> pa.Table:
+        kinds = (("ids", "i8"), ("starts", "i4"), ("sizes", "u1"), ("sent", "u1"))
+        ids, starts, sizes, sent = (_joined(group, name, kind).astype(np.int64) for name, kind in kinds)
+        text, ends = b"".join(group["text"].to_pylist()), np.cumsum(sent)
+        order = np.argsort(ids, kind="stable")
+        seen: dict[bytes, int] = {}
+        copies, firsts, texts = [], [], []
+        for i, end, size, own in zip(order.tolist(), ends[order].tolist(), sent[order].tolist(), ids[order].tolist()):
+            stretch = text[end - size : end]
+            if not size or seen.get(stretch, own) != own:
+                copies.append(i)
+            else:
+                seen[stretch] = own
+                firsts.append(i)
+                texts.append(stretch)
+        found = [(ids[copies], starts[copies], starts[copies] + sizes[copies])]
+        if texts:
+            firsts = np.array(firsts)
+            owner, place = earlier_matches(texts, ids[firsts])
+            new = np.flatnonzero((np.diff(owner) != 0) | (np.diff(place) != 1)) + 1
+            heads, tails = (np.r_[0, new], np.r_[new, len(owner)] - 1) if len(owner) else (new, new)
+            of = firsts[owner[heads]]
+            found.append((ids[of], starts[of] + place[heads], starts[of] + place[tails] + PASSAGE))
+        ids, starts, stops = map(np.concatenate, zip(*found))
+        return _homes(ids, homes, {"starts": starts.astype(np.int32), "stops": stops.astype(np.int32)})
+
+    return find
+
+
+def _cut(docs: pa.Table, repeated: pa.Table) -> pa.Table:
     """Merge each document's spans and remove them."""
-    for batch in batches:
-        spans_of, kept_of = [], []
-        for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-            raw, merged = (text.as_py() or "").encode(), []
-            for span in sorted(spans or [], key=lambda x: x["start"]):
-                if merged and span["start"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-                else:
-                    merged.append(dict(span))
-            edges = [0, *(x for span in merged for x in (span["start"], span["stop"])), len(raw)]
-            kept_of.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans_of.append(merged)
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_bytes"], pa.array(spans_of, kind), pa.array(kept_of, pa.binary())],
-            ["doc_id", "n_bytes", "removed", "kept"],
-        )
+    spans_of, sizes, removed, kept = _by_document(repeated, {"starts": "i4", "stops": "i4"}), [], [], []
+    for own, text in zip(docs["doc_id"].to_pylist(), docs["text"]):
+        raw, merged = (text.as_py() or "").encode(), []
+        for start, stop in sorted(zip(*(side.tolist() for side in spans_of(own)))):
+            if merged and start <= merged[-1]["stop"]:
+                merged[-1]["stop"] = max(merged[-1]["stop"], stop)
+            else:
+                merged.append({"start": start, "stop": stop})
+        edges = [0, *(x for span in merged for x in (span["start"], span["stop"])), len(raw)]
+        sizes.append(len(raw))
+        removed.append(merged)
+        kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
+    spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+    columns = [docs["doc_id"], pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())]
+    return pa.table(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -240,14 +267,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchor_groups, groups = size // ANCHOR_GROUP_BYTES + 1, size // STRETCH_GROUP_BYTES + 1
-    shared = _anchors(texts, anchor_groups).groupBy("part").applyInArrow(_shared_anchors, "doc_id long, starts binary")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    found = _stretches(texts.join(wanted, "doc_id"), groups)
-    spans = found.groupBy("part").applyInArrow(_repeated_spans, "doc_id long, start long, stop long")
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = texts.join(by_doc, "doc_id", "left").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
+    homes, groups = size // HOME_BYTES + 1, size // STRETCH_GROUP_BYTES + 1
+    at_home = texts.withColumn("home", F.pmod("doc_id", F.lit(homes))).groupBy("home")  # both uses share one shuffle
+    packed = "home long, ids binary, starts binary"
+    shared = _anchors(texts, homes).groupBy("part").applyInArrow(_shared_anchors(homes), packed)
+    parts = "part long, ids binary, starts binary, sizes binary, sent binary, text binary"
+    found = at_home.cogroup(shared.groupBy("home")).applyInArrow(_stretches(groups), parts)
+    spans = found.groupBy("part").applyInArrow(_repeated_spans(homes), f"{packed}, stops binary")
+    result = "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary"
+    return at_home.cogroup(spans.groupBy("home")).applyInArrow(_cut, result)
 
 
 def run_drop_repeated_passages(spark, folder: str) -> DataFrame:
