@@ -29,6 +29,9 @@ FIRST_BAND = 24
 #: similarity fail to agree on any with a chance of about one in a million, and more similar ones far more rarely.
 PARTITIONS, PARTITION_SIZE, PARTS = 24, 8, 3
 
+#: Lowest shingles of a whole set, by as many orders, of which each signature also holds one.
+LOWEST = 8
+
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -106,12 +109,14 @@ def signatures(sets: list[np.ndarray]) -> list[np.ndarray]:
     upper = (sizes * 100 >= SIMILARITY * FIRST_BAND * 2.0 ** (own + 1)) & (own >= -1)
     numbers = np.concatenate([np.flatnonzero(own >= 0), np.flatnonzero(upper)])
     result = [[_small_signatures(s)] if 0 < len(s) < FIRST_BAND else [] for s in sets]
+    salts = np.arange(1, LOWEST + 1, dtype=np.uint64)[:, None] * _C
     if len(numbers):
         bands = np.concatenate([own[own >= 0], own[upper] + 1])
         rows, found = _band_signatures([sets[i] for i in numbers], bands)
         order = np.argsort(rows, kind="stable")
         for i, own_ones in zip(numbers, np.split(found[order], np.searchsorted(rows[order], np.arange(1, len(numbers))))):
-            result[i].append(own_ones)
+            lowest = _mix(sets[i] ^ salts).min(axis=1)  # keeps unrelated sets that share a common passage apart
+            result[i].append(_mix(own_ones * _A + lowest[own_ones % np.uint64(LOWEST)]))
     return [np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64) for parts in result]
 
 
