@@ -8,50 +8,44 @@ above a piece's length is the sequence that it fills best. When too many are ope
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
+from base64 import b64decode
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-#: Sequences that a task keeps open, and words whose ids it remembers.
-OPEN_SEQUENCES, REMEMBERED_WORDS = 32_768, 500_000
-#: Longer words are tokenised each time they appear.
-LONGEST_REMEMBERED = 40
+#: Sequences that a task keeps open.
+OPEN_SEQUENCES = 32_768
+#: How the vocabulary's tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-class TokenIds(dict):
-    """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE tokenizer file.
+def token_encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """Turns a text into the ids of ``byte_bpe_50k.json``, control strings taken as text.
 
-    Such a tokenizer never joins a word with the space after it, so a text's ids are those of its words, each with the
-    space before it. The dictionary remembers them by word.
+    The rank file of the same vocabulary gives the same ids several times as fast. Its reader refuses runs of a
+    million white-space characters, which then take the slower way.
     """
+    import tiktoken
+    from tokenizers import Tokenizer
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # control strings inside a text are text
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+            slow.encode_special_tokens = True
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        """Ids of a whole text. Only a space before something else than white space parts two words."""
-        first, *words = re.split(r" (?=\S)", text) if re.search(r" \s", text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+    return encode
 
 
 class OpenSequences:
@@ -94,7 +88,7 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str | None = None,
+    tokenizer_folder: str | None = None,
     *,
     capacity: int = 1024,
     end_id: int = 2,
@@ -102,8 +96,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) and pack them into sequences of at most ``capacity`` ids.
 
-    Each document ends with ``end_id``. Only documents longer than a sequence are cut. ``tokenizer_file`` is a path
-    that every worker can read; without it, the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    Each document ends with ``end_id``. Only documents longer than a sequence are cut. ``tokenizer_folder`` holds
+    the vocabulary's files on every worker; without it, ``TOKENIZER_DIR`` names it.
 
     Returns a row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of its document before it), ``length``,
     ``ids`` (little-endian 32-bit numbers), ``sequence_id`` and ``offset``, its place there. The pieces of a
@@ -114,13 +108,13 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encode = token_encoder(tokenizer_folder or os.environ["TOKENIZER_DIR"])
         bins, first = OpenSequences(capacity, open_sequences), TaskContext.get().partitionId() << 36
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokens.of(text.as_py() or "") + end
+                ids = encode(text.as_py() or "").astype("<u4").tobytes() + end
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     pieces.append((doc_id, piece, start, length, ids[4 * start : 4 * (start + length)]))
             pieces.sort(key=lambda x: -x[3])  # what waits together goes in longest first, and short pieces fill the gaps
