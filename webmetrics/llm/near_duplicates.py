@@ -16,6 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest
 
 from webmetrics.operators.components import connected_components
@@ -143,7 +144,7 @@ def _sets_with_signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(find, schema)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Whether two texts are similar. The first one's set is remembered, as many are compared with it."""
     hashes = _Hashes()

@@ -87,7 +87,8 @@ def fit_curve(rows: np.ndarray, toxic: np.ndarray, ordinary_weight: float) -> tu
 
     Each ordinary row stands for ``ordinary_weight`` of them, and precision counts twice as much as recall.
     """
-    mean, spread = rows.mean(0), rows.std(0) + 1e-9
+    mean, spread = rows.mean(0), rows.std(0)
+    spread[spread < 1e-6] = np.inf  # a constant tells nothing
     x = np.column_stack([(rows - mean) / spread, np.ones(len(rows))])
     weights = np.zeros(x.shape[1])
     for _ in range(50):  # Newton's method, slightly regularised
@@ -121,8 +122,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("d
 
     Returns a row per document: the columns ``keep`` and last ``score`` (underscores
     are put in front if that is taken) from 0 to 1; from ``THRESHOLD`` on it counts as toxic. Whole
-    texts are scored, and nothing but texts. A null text counts as empty, which scores low as far as empty windows
-    say nothing toxic. Labels without a value or document are left out; of repeated ones the highest counts. Without
+    texts are scored, and nothing but texts. A null text counts as empty. Texts without a word score 0. Labels without a value or document are left out; of repeated ones the highest counts. Without
     labelled documents of both classes nothing can be learned and all scores are 0. Repeated documents are scored each.
     """
     kept = [F.col(f"`{column}`") for column in keep]
@@ -140,8 +140,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("d
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         gains = window_gains(dictionaries)
         for batch in batches:
-            at = np.array([features(gains(text or "")) for text in batch]).reshape(-1, len(slopes)) @ slopes + offset
-            yield pd.Series(1 / (1 + np.exp(-np.clip(at, -30, 30))))
+            found = [gains(text or "") for text in batch]
+            at = np.array([features(own) for own in found]).reshape(-1, len(slopes)) @ slopes + offset
+            said = np.array([len(own) > 0 for own in found], bool)
+            yield pd.Series(np.where(said, 1 / (1 + np.exp(-np.clip(at, -30, 30))), 0.0))
 
     return docs.select(*kept, score("text").alias(name))
 
