@@ -235,12 +235,32 @@ def test_twelve_zero_months(spark):
     assert got[0] == dt.date(2023, 3, 15) and got[-1] == dt.date(2024, 2, 15) and len(got) == 12
 
 
-def test_country_lookup_is_bounded_whatever_the_input(spark):
+def test_country_lookup_takes_codes_as_they_are_spelt(spark):
     from webmetrics.functions.geo import alpha2_to_alpha3_table
 
-    # Made-up keys of the wrong shape, far more of them than there are country codes.
-    junk = [(f"Country {i}", f"k{i}", f"K{i:03d}", None) for i in range(2000)]
-    real = [("United Kingdom", "GB", "GBR", 826), ("France", "FR", "FRA", 250), ("Duplicate", "GB", "GBX", None)]
-    codes = spark.createDataFrame(junk + real + [("Null", None, "NUL", None)], "country string, alpha_2 string, alpha_3 string, numeric int")
-    lookup = {r["alpha_2"]: r["alpha_3"] for r in alpha2_to_alpha3_table(codes).collect()}
-    assert lookup == {"GB": "GBR", "FR": "FRA"}
+    rows = [("United Kingdom", "GB", "GBR", 826), ("Odd", "uk", "UKX", None), ("Repeated", "GB", "GBX", None), ("Null", None, "NUL", None)]
+    codes = spark.createDataFrame(rows, "country string, alpha_2 string, alpha_3 string, numeric int")
+    assert {r["alpha_2"]: r["alpha_3"] for r in alpha2_to_alpha3_table(codes).collect()} == {"GB": "GBR", "uk": "UKX"}
+
+
+def test_empty_text_counts_as_a_distinct_value(spark):
+    from webmetrics.functions.sketches import approx_distinct
+
+    values = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "v string")
+    assert values.agg(approx_distinct("v")).first()[0] == 2
+
+
+def test_a_report_day_needs_twelve_digits_only(spark):
+    from webmetrics.functions import dates
+
+    values = spark.createDataFrame([("202401022575",), ("2024010212",), ("(other)",)], "v string")
+    days = [str(r[0]) for r in values.select(dates.date_of_minute(F.col("v"))).collect()]
+    assert days == ["2024-01-02", "None", "None"]
+
+
+def test_partitioned_tables_read_back_as_written(spark, tmp_path):
+    from webmetrics.plans.traffic import write_partitioned
+
+    rows = spark.createDataFrame([("0123", 1.5)], "site_id string, clicks double")
+    assert [tuple(r) for r in write_partitioned(rows, str(tmp_path / "a"), ["site_id"]).select("site_id", "clicks").collect()] == [("0123", 1.5)]
+    assert write_partitioned(rows.limit(0), str(tmp_path / "b"), ["site_id"]).count() == 0

@@ -40,6 +40,11 @@ def parse_date_hour_minute_date(value: Column) -> Column:
     )
 
 
+def date_of_minute(value: Column) -> Column:
+    """Date of any 12-digit value, whatever hour and minute follow it; null for other text."""
+    return F.when(value.rlike(DATE_HOUR_MINUTE_PATTERN), _date_of_digits(F.substring(value, 1, 8)))
+
+
 def time_of_day(value: Column) -> Column:
     """``HH:mm:00`` from a 12-digit ``yyyyMMddHHmm`` or 10-digit ``yyyyMMddHH`` value."""
     hh = F.substring(value, 9, 2)
@@ -110,4 +115,5 @@ def utc_instant_as_ntz(text: Column) -> Column:
 
 def hh_mm_ss(ts: Column) -> Column:
     """Time of day of a zoneless timestamp as ``HH:mm:ss``."""
-    return F.date_format(ts, "HH:mm:ss")
+    text = F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    return F.when(ts.isNotNull(), text)

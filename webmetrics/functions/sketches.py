@@ -17,6 +17,9 @@ DEFAULT_LG_NOMINAL = 14
 
 
 def approx_distinct(col: Column | str, lg_nominal: int = DEFAULT_LG_NOMINAL) -> Column:
-    """Approximate number of distinct non-null values (an aggregate expression)."""
+    """Approximate number of distinct non-null values (an aggregate expression).
+
+    A sketch skips empty text, so every value gets a character more.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nominal))).cast("bigint")
+    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(c.cast("string"), F.lit(".")), lg_nominal))).cast("bigint")

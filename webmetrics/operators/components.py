@@ -13,10 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
 
-
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``; ``nodes`` (column ``node``)
@@ -29,7 +27,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         all_nodes = all_nodes.union(nodes.select("node"))
     labels = all_nodes.distinct().select("node", F.col("node").alias("component")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         via_edges = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "component")
         hooked = labels.union(via_edges).groupBy("node").agg(F.min("component").alias("component"))
         parent = hooked.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
@@ -46,7 +44,4 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         )
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+            return labels

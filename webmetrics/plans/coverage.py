@@ -21,7 +21,7 @@ LOOKBACK_DAYS = {ANALYTICS: 1500, SEARCH: 500}
 def source_dates(hits: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Distinct (site_id, source, record_date) with data."""
     a = hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN)).select(
-        "site_id", F.lit(ANALYTICS).alias("source"), dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("record_date")
+        "site_id", F.lit(ANALYTICS).alias("source"), dates.date_of_minute(F.col("dateHourMinute")).alias("record_date")
     )
     rows = all_landed_rows(search_pages).where(F.array_contains("dimensions", "date"))
     s = rows.select("site_id", F.lit(SEARCH).alias("source"), dates.parse_iso_date(F.col("raw_date")).alias("record_date"))

@@ -55,8 +55,7 @@ def run_ingest_url_inspections(spark: SparkSession, folder: str) -> DataFrame:
     """Write the inspection table partitioned by site and return it."""
     checkpoint_dir(spark)
     path = work_dir(spark, "url_inspections")
-    write_partitioned(url_inspections(_pages(spark, folder)), path, ["site_id"])
-    return spark.read.parquet(path).select(*INSPECTION_COLUMNS)
+    return write_partitioned(url_inspections(_pages(spark, folder)), path, ["site_id"]).select(*INSPECTION_COLUMNS)
 
 
 def url_parts(pages: DataFrame) -> DataFrame:

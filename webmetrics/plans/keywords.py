@@ -193,11 +193,18 @@ def _zero_fill_months(rows: DataFrame) -> DataFrame:
     ).withColumn("_pv", F.lit(0).cast("bigint"))
 
 
+def _join_keys(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Left join on ``key``, in which nulls match."""
+    right = right.withColumnsRenamed({k: f"_r_{k}" for k in key})
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key]
+    return left.join(right, same, "left").drop(*(f"_r_{k}" for k in key))
+
+
 def _finish(metrics: DataFrame, monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the latest month to metrics and competition to each key's latest month."""
     key = ["country_iso_code", "query", "keyword"]
     latest = monthly.groupBy(*key).agg(F.max("record_date").alias("_latest"))
-    m = metrics.join(latest, key, "left")
+    m = _join_keys(metrics, latest, key)
     metrics_out = m.select(
         *[c for c in METRIC_COLUMNS if c not in ("volume_trend_coef", "volume", "volume_last_month", "volume_last_year",
                                                   "volume_3monthavg", "volume_6monthavg", "volume_12monthavg", "record_date")],
@@ -205,7 +212,7 @@ def _finish(metrics: DataFrame, monthly: DataFrame) -> tuple[DataFrame, DataFram
         F.col("_latest").alias("record_date"),
     ).select(*METRIC_COLUMNS)
     comp = m.select(*key, "_latest", F.col("competition").alias("_c"), F.col("competition_index").alias("_ci"))
-    mo = monthly.join(comp, key, "left")
+    mo = _join_keys(monthly, comp, key)
     on_latest = F.col("record_date") == F.col("_latest")
     monthly_out = mo.select(
         "country_iso_code", "date_obtained", "query", "keyword", "status", "record_date", "volume",
@@ -220,8 +227,9 @@ def _finish(metrics: DataFrame, monthly: DataFrame) -> tuple[DataFrame, DataFram
 def history_source_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows before dedupe: returned texts and variants, and requested keywords returned under no name."""
     parsed = K.parse_keyword_pages(pages, [K.HISTORICAL])
-    results = K.history_results(parsed)
-    page_id = ["request_id", "page_no", "fetched_at"]
+    results = K.history_results(parsed).withColumn("_market", F.coalesce("country_iso_code", F.lit("")))
+    parsed = parsed.withColumn("_market", F.coalesce("country_iso_code", F.lit("")))
+    page_id = ["request_id", "page_no", "fetched_at", "_market"]
     names = F.concat(F.array(F.col("query")), F.coalesce(F.col("close_variants"), F.array().cast("array<string>")))
     kw = results.select("*", F.posexplode(names).alias("_vpos", "keyword")).drop("close_variants")
     empty = F.size("volume_trend") == 0
@@ -307,8 +315,9 @@ def run_keyword_history_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def plan_source_rows(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows before dedupe: OBTAINED and NOT OBTAINED per requested keyword, ADDITIONAL per unrequested query."""
     parsed = K.parse_keyword_pages(pages, [K.PLAN_HISTORICAL])
-    results = K.history_results(parsed)
-    page_id = ["request_id", "page_no", "fetched_at"]
+    results = K.history_results(parsed).withColumn("_market", F.coalesce("country_iso_code", F.lit("")))
+    parsed = parsed.withColumn("_market", F.coalesce("country_iso_code", F.lit("")))
+    page_id = ["request_id", "page_no", "fetched_at", "_market"]
     meta = parsed.select(*page_id, "date_obtained", "country_iso_code")
     last = results.groupBy(*page_id, "query").agg(
         F.max(F.struct(F.col("position"), *[F.col(c) for c in MEASURES])).alias("_m")
@@ -372,7 +381,8 @@ def run_keyword_plan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 
 def run_keyword_plan_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return run_keyword_plan(spark, folder)[0]
+    """Plan metrics, with the market before the date."""
+    return run_keyword_plan(spark, folder)[0].select("country_iso_code", "date_obtained", *METRIC_COLUMNS[2:])
 
 
 def run_keyword_plan_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,8 @@ def run_ingest_search_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the normalised search table partitioned by site and date, and return it."""
     checkpoint_dir(spark)
     path = work_dir(spark, "search_reports")
-    write_partitioned(ingest_search_reports(_pages(spark, folder)), path, ["site_id", "record_date"])
-    return spark.read.parquet(path).select(*S.SEARCH_ROW_COLUMNS)
+    written = write_partitioned(ingest_search_reports(_pages(spark, folder)), path, ["site_id", "record_date"])
+    return written.select(*S.SEARCH_ROW_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports

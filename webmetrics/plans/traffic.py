@@ -41,12 +41,11 @@ def landing_page(c: Column) -> Column:
 def with_country_iso3(df: DataFrame, country_codes: DataFrame, code_col: str, out_col: str = "country_iso_code") -> DataFrame:
     """Add the alpha-3 code of an exact alpha-2 match, ``ZZZ`` when unknown.
 
-    The ISO country list is bounded (a few hundred rows), so it is broadcast
-    and the fact side is never shuffled for this lookup.
+    Spark broadcasts the country list once it has measured that it is small.
     """
     lookup = alpha2_to_alpha3_table(country_codes)
     return (
-        df.join(F.broadcast(lookup), df[code_col] == lookup["alpha_2"], "left")
+        df.join(lookup, df[code_col] == lookup["alpha_2"], "left")
         .withColumn(out_col, iso3_or_unknown(F.col("alpha_3")))
         .drop("alpha_2", "alpha_3")
     )
@@ -61,7 +60,7 @@ def traffic_report(
     end: dt.date = REPORT_END,
 ) -> DataFrame:
     """Revenue, quantity, sessions and users by day, landing page, channel and country."""
-    record_date = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
+    record_date = dates.date_of_minute(F.col("dateHourMinute"))
     dhm = F.col("dateHourMinute")
     # Twelve-digit yyyyMMddHHmm text sorts like time, so the range is a plain text comparison.
     in_range = dhm.rlike(dates.DATE_HOUR_MINUTE_PATTERN) & dhm.between(
@@ -94,8 +93,8 @@ TRAFFIC_REPORT_COLUMNS = [
 ]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write Parquet partitioned by ``partition_cols``.
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Write Parquet partitioned by ``partition_cols`` and return it as read back, with the types that ``df`` has.
 
     The rebalance hint shuffles rows by the partition values and lets adaptive
     execution split a hot value (one busy day or site) over several writers.
@@ -105,6 +104,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     """
     with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +112,7 @@ def run_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     report = traffic_report(_hits(spark, folder), read_table(spark, folder, COUNTRY_CODES))
     path = work_dir(spark, "traffic_report")
-    write_partitioned(report, path, ["record_date"])
-    return spark.read.parquet(path).select(*TRAFFIC_REPORT_COLUMNS)
+    return write_partitioned(report, path, ["record_date"]).select(*TRAFFIC_REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- flags
@@ -150,7 +149,7 @@ def daily_flag_counts(hits: DataFrame) -> DataFrame:
         hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN)),
         [
             "hit_id", "site_id",
-            dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("record_date"),
+            dates.date_of_minute(F.col("dateHourMinute")).alias("record_date"),
             H.flag_to_int(H.is_google_organic(src, med)).alias("g"),
             H.flag_to_int(H.is_new_user(F.col("userType"))).alias("n"),
             H.flag_to_int(H.is_shopping_stage_all(F.col("shoppingStage"))).alias("s"),
@@ -535,7 +534,7 @@ def revenue_by_brand_month(hits: DataFrame, rules: labels.Rules = labels.PRODUCT
         named,
         [
             "hit_id", "site_id",
-            dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("day"),
+            dates.date_of_minute(F.col("dateHourMinute")).alias("day"),
             labels.first_matching_label(F.col("_product"), rules).alias("brand"),
             "itemRevenue", "itemQuantity",
         ],
@@ -587,8 +586,8 @@ def _hit_dimension_columns() -> dict[str, list[Column]]:
     """Report dimensions by analytics name, as normalised output columns (country handled by a join)."""
     ssm = F.col("sessionSourceMedium")
     return {
-        "date": [dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("record_date")],
-        "month": [F.trunc(dates.parse_date_hour_minute_date(F.col("dateHourMinute")), "month").alias("month")],
+        "date": [dates.date_of_minute(F.col("dateHourMinute")).alias("record_date")],
+        "month": [F.trunc(dates.date_of_minute(F.col("dateHourMinute")), "month").alias("month")],
         "landingPagePath": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
         "landingPagePlusQueryString": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
         "sessionSourceMedium": _channel(ssm),
@@ -653,7 +652,7 @@ def analytics_report(
     unknown = [d for d in dims if d not in registry and d != "countryId"] + [m for m in mets if m not in HIT_METRICS]
     if unknown:
         raise ValueError(f"unknown report fields: {unknown}")
-    day = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
+    day = dates.date_of_minute(F.col("dateHourMinute"))
     src = hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN) & day.between(F.lit(start), F.lit(end)))
     dim_cond = clause_condition(dimension_clauses, {c: F.col(c) for c in hits.columns}, "dimension")
     if dim_cond is not None:

@@ -63,14 +63,14 @@ def latest_fetch_requests(parsed: DataFrame) -> DataFrame:
     return (
         per_request.groupBy("report_id")
         .agg(F.max(F.struct("_t", "request_id")).alias("_w"))
-        .select(F.col("_w.request_id").alias("request_id"))
+        .select("report_id", F.col("_w.request_id").alias("request_id"))
     )
 
 
 def latest_fetch_pages(parsed: DataFrame) -> DataFrame:
     """Pages of each report's latest successful fetch, one copy per page."""
     winners = latest_fetch_requests(parsed)
-    return one_copy_per_page(parsed.join(winners, "request_id", "left_semi"))
+    return one_copy_per_page(parsed.join(winners, ["report_id", "request_id"], "left_semi"))
 
 
 def dimension_value(dims: Column, keys: Column, name: str) -> Column:
