@@ -120,10 +120,11 @@ def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[pd.DataFrame, fl
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``), having learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Returns a row per document: the columns ``keep`` and last ``score`` (underscores
-    are put in front if that is taken) from 0 to 1; from ``THRESHOLD`` on it counts as toxic. Whole
-    texts are scored, and nothing but texts. A null text counts as empty. Texts without a word score 0. Labels without a value or document are left out; of repeated ones the highest counts. Without
-    labelled documents of both classes nothing can be learned and all scores are 0. Repeated documents are scored each.
+    Returns a row per document: the columns ``keep`` and last ``score`` (underscores are put in front if that is
+    taken) from 0 to 1; from ``THRESHOLD`` on it counts as toxic. Whole texts are scored, and nothing but texts. A
+    null text counts as empty. Texts without a word score 0. Labels without a value or document are left out; of
+    repeated ones the highest counts. Without labelled documents of both classes nothing can be learned and all scores
+    are 0. Repeated documents are scored each.
     """
     kept = [F.col(f"`{column}`") for column in keep]
     name = unused(docs.select(kept), "score")
