@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,9 @@ PARTITIONS, PARTITION_SIZE, PARTS = 24, 8, 3
 #: Lowest shingles of a whole set, by as many orders, of which each signature also holds one.
 LOWEST = 8
 
+#: Documents of a signature that all others are compared with at a time, after the first one.
+HUBS = 4
+
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -153,6 +156,14 @@ def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Serie
         yield pd.Series([similar(remembered(a), shingle_set(b, hashes)) for a, b in zip(one, other)], dtype=bool)
 
 
+def _with_hubs(rows: DataFrame, n: int) -> DataFrame:
+    """Rows of signatures that several groups share, each with up to ``n`` documents of different groups as hubs."""
+    part, row = F.pmod(F.xxhash64("group"), F.lit(n)), F.struct("group", "doc_id")
+    hubs = F.array_compact(F.array(*[F.min(F.when(part == i, row)) for i in range(n)]))
+    found = rows.groupBy("signature").agg(hubs.alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
+    return rows.join(found.where("low != high").select("signature", "hubs"), "signature")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of ``docs`` (``doc_id``, ``text``) linked by a similarity of 0.75 or more.
 
@@ -163,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have a null component. Repeated rows are all returned. An empty table gives no rows; other columns are not read.
 
     Every document is compared with the first one that shares a signature with it. Where that doesn't connect them all,
-    those left over are compared with their own first one, again and again until that finds no further link.
+    the others are compared with a few more of them, again and again until that finds no further link.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near_duplicates")
@@ -174,33 +185,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = kept(_sets_with_signatures(docs), "sets")
     known = sets.where("doc_id is not null and n_shingles > 0")
-    copies = known.groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first"))
-    firsts = known.select("doc_id", "n_shingles", "content").join(copies, ["n_shingles", "content"]).select("doc_id", "first")
-    links = firsts.where("doc_id != first").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
-
-    rows = known.select(F.explode("signatures").alias("signature"), "doc_id")
-    groups = rows.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = kept(rows.join(groups.where("hub != last"), "signature").select("signature", "doc_id", "hub"), "shared")
-    pairs = shared.where("doc_id != hub").select("hub", "doc_id").distinct()
+    copies = known.groupBy("n_shingles", "content").agg(
+        F.min("doc_id").alias("dst"), F.min(F.when(F.col("signatures").isNotNull(), F.col("doc_id"))).alias("chosen")
+    )
+    links = known.join(copies, ["n_shingles", "content"]).select(F.col("doc_id").alias("src"), "dst").where("src != dst")
+    rows = known.join(copies.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi")
+    rows = rows.select(F.explode("signatures").alias("signature"), "doc_id", F.col("doc_id").alias("group"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    components, turn = None, 0
-    while True:
-        first = firsts.withColumnRenamed("doc_id", "hub").withColumnRenamed("first", "a")
-        distinct = pairs.join(first, "hub").join(firsts.withColumnRenamed("first", "b"), "doc_id").where("a != b")
-        distinct = distinct.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        with_texts = distinct.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-        found = kept(with_texts.where(_linked("one", "other")).select(F.col("b").alias("src"), F.col("a").alias("dst")), f"links{turn}")
-        if turn and found.isEmpty():
+    for turn in count():
+        shared = kept(_with_hubs(rows, HUBS if turn else 1), f"shared{turn}")
+        pairs = shared.select("doc_id", "group", F.explode("hubs").alias("hub")).where("group != hub.group")
+        a, b = F.struct("group", "doc_id"), F.struct("hub.group", "hub.doc_id")
+        pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        pairs = pairs.join(texts.toDF("first", "one"), F.col("a.doc_id") == F.col("first"))
+        pairs = pairs.join(texts.toDF("second", "other"), F.col("b.doc_id") == F.col("second"))
+        found = pairs.where(_linked("one", "other")).select(F.col("b.group").alias("src"), F.col("a.group").alias("dst"))
+        found = kept(found.distinct(), f"links{turn}")
+        if found.isEmpty() and turn:
             break
         links = links.union(found)
-        components = connected_components(links)
-        named = shared.select("signature", "doc_id", "hub").join(components.toDF("doc_id", "own"), "doc_id", "left")
-        named = named.join(components.toDF("hub", "theirs"), "hub", "left")
-        apart = named.where(F.coalesce("own", "doc_id") != F.coalesce("theirs", "hub"))
-        hubs = apart.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-        turn += 1
-        shared = kept(apart.drop("hub").join(hubs, "signature").select("signature", "doc_id", "hub"), f"shared{turn}")
-        pairs = shared.where("doc_id != hub").select("hub", "doc_id").distinct()
+        merged = connected_components(found).toDF("group", "merged")
+        rows = shared.where(~F.exists("hubs", lambda hub: hub["doc_id"] == F.col("doc_id"))).join(merged, "group", "left")
+        rows = rows.select("signature", "doc_id", F.coalesce("merged", "group").alias("group"))
+    components = connected_components(links)
     named = sets.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component_id").distinct(), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
