@@ -149,16 +149,16 @@ def _sets_with_signatures(docs: DataFrame) -> DataFrame:
 
 @F.pandas_udf(BooleanType())
 def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Whether two texts are similar. The first one's set is remembered, as many are compared with it."""
+    """Whether two texts are similar. Sets are remembered, as the rows of a text come together and share few others."""
     hashes = _Hashes()
-    remembered = lru_cache(64)(lambda text: shingle_set(text, hashes))
+    remembered = lru_cache(256)(lambda text: shingle_set(text, hashes))
     for one, other in batches:
-        yield pd.Series([similar(remembered(a), shingle_set(b, hashes)) for a, b in zip(one, other)], dtype=bool)
+        yield pd.Series([similar(remembered(a), remembered(b)) for a, b in zip(one, other)], dtype=bool)
 
 
 def _with_hubs(rows: DataFrame, n: int) -> DataFrame:
     """Rows of signatures that several groups share, each with up to ``n`` documents of different groups as hubs."""
-    part, row = F.pmod(F.xxhash64("group"), F.lit(n)), F.struct("group", "doc_id")
+    part, row = F.pmod(F.xxhash64("group"), F.lit(n)), F.struct("group", "doc_id", "n_shingles")
     hubs = F.array_compact(F.array(*[F.min(F.when(part == i, row)) for i in range(n)]))
     found = rows.groupBy("signature").agg(hubs.alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
     return rows.join(found.where("low != high").select("signature", "hubs"), "signature")
@@ -190,11 +190,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     links = known.join(copies, ["n_shingles", "content"]).select(F.col("doc_id").alias("src"), "dst").where("src != dst")
     rows = known.join(copies.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi")
-    rows = rows.select(F.explode("signatures").alias("signature"), "doc_id", F.col("doc_id").alias("group"))
+    rows = rows.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles", F.col("doc_id").alias("group"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     for turn in count():
         shared = kept(_with_hubs(rows, HUBS if turn else 1), f"shared{turn}")
-        pairs = shared.select("doc_id", "group", F.explode("hubs").alias("hub")).where("group != hub.group")
+        pairs = shared.select("doc_id", "n_shingles", "group", F.explode("hubs").alias("hub")).where("group != hub.group")
+        smaller, larger = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
+        pairs = pairs.where(100 * smaller >= SIMILARITY * larger)
         a, b = F.struct("group", "doc_id"), F.struct("hub.group", "hub.doc_id")
         pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
         pairs = pairs.join(texts.toDF("first", "one"), F.col("a.doc_id") == F.col("first"))
@@ -206,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = links.union(found)
         merged = connected_components(found).toDF("group", "merged")
         rows = shared.where(~F.exists("hubs", lambda hub: hub["doc_id"] == F.col("doc_id"))).join(merged, "group", "left")
-        rows = rows.select("signature", "doc_id", F.coalesce("merged", "group").alias("group"))
+        rows = rows.select("signature", "doc_id", "n_shingles", F.coalesce("merged", "group").alias("group"))
     components = connected_components(links)
     named = sets.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component_id").distinct(), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
