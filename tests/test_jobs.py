@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
-from webmetrics.plans import analytics, inspection, keywords, search, traffic
+from webmetrics.plans import analytics, inspection, keywords, quality, search, traffic
 from webmetrics.plans import reference_sql
 from webmetrics.sources.tables import read_table
 from webmetrics.streaming import hits as stream_hits
@@ -266,3 +266,21 @@ def test_analytics_report_clauses_and_top_k(spark, small_dir):
     assert [v for _, v, _ in have] == pytest.approx([v for _, v, _ in want])
     with pytest.raises(ValueError):
         traffic.analytics_report(hits, cc, ["date"], ["sessions"], start=dt.date(2024, 2, 1), end=dt.date(2024, 1, 1))
+
+
+def test_volume_forecast_ignores_months_that_one_year_lacks(spark):
+    months = [dt.date(2023 + m // 12, m % 12 + 1, 15) for m in range(24)]
+    rows = [("GBR", "lamp", m, 100) for m in months if m not in (dt.date(2024, 11, 15), dt.date(2024, 10, 15))]
+    monthly = spark.createDataFrame(rows, "country_iso_code string, keyword string, record_date date, volume bigint")
+    assert {r["forecast_volume"] for r in keywords.volume_forecast(monthly).collect()} == {100.0}
+
+
+def test_checked_pages_keep_all_columns(spark):
+    # Made-up landed pages: a good one and one with a cut payload.
+    pages = spark.createDataFrame(
+        [("s", "r1", 0, T0, None, '{"rows": []}'), ("s", "r2", 0, T0, None, '{"rows": [')],
+        "site_id string, request_id string, page_no int, fetched_at timestamp_ntz, error string, payload string",
+    )
+    got = {r["request_id"]: r for r in quality.check_pages(pages, "search_pages").collect()}
+    assert got["r1"]["ok"] and got["r2"]["reason"] == "unparseable"
+    assert got["r2"]["payload"] == '{"rows": [' and got["r2"]["site_id"] == "s"

@@ -491,7 +491,8 @@ def volume_forecast(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> Data
     Per single market and keyword the monthly volumes (greatest per month)
     form a short series bounded by the history length.  For a target month
     the forecast is last year's volume of that month scaled by the
-    year-over-year ratio of the latest three months (``seasonal_trend``);
+    year-over-year ratio of the latest three months, as far as both years
+    have them (``seasonal_trend``);
     without a usable ratio, last year's volume itself (``seasonal_naive``);
     without last year's month, the mean of the latest three months
     (``recent_mean``).
@@ -514,8 +515,10 @@ def volume_forecast(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> Data
     year_ago = [at(-12 - i) for i in range(3)]
     recent_sum = F.aggregate(F.array(*recent), F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0)).cast("double"))
     recent_n = F.size(F.filter(F.array(*recent), lambda x: x.isNotNull()))
-    year_sum = F.aggregate(F.array(*year_ago), F.lit(0.0), lambda a, x: a + x.cast("double"))
-    ratio = F.when(year_sum > 0, recent_sum / year_sum)
+    in_both = [(now.cast("double"), then.cast("double"), now.isNotNull() & then.isNotNull()) for now, then in zip(recent, year_ago)]
+    now_sum = sum((F.when(both, now).otherwise(0.0) for now, _, both in in_both), F.lit(0.0))
+    year_sum = sum((F.when(both, then).otherwise(0.0) for _, then, both in in_both), F.lit(0.0))
+    ratio = F.when(year_sum > 0, now_sum / year_sum)
     steps = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     base = F.col("_v")[F.add_months(F.col("_latest"), F.col("horizon") - 12)]
     mean_recent = F.when(recent_n > 0, recent_sum / recent_n)
