@@ -3,7 +3,7 @@
 Sets are grouped in bands of similar size. A band's scheme deals all shingles into partitions of a few shingles each,
 and every partition into three parts. Any two of the three make a signature, so two similar sets share one wherever
 their differences in a partition fall into one part. Sets that are too small for that enumerate subsets of their first
-shingles instead. Documents that share a signature are compared in full with the first one of them, and links
+shingles instead. Documents that share a signature are compared in full with the first few of them, and links
 between documents join into components.
 """
 
