@@ -6,13 +6,14 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from webmetrics.llm import chat, pages, search, secrets
 from webmetrics.llm.decontamination import find_benchmark_items
 from webmetrics.llm.lines import drop_repeated_lines
-from webmetrics.llm.near_duplicates import near_duplicates
+from webmetrics.llm.near_duplicates import _Hashes, _pairs_of_block, near_duplicates, shingle_set, similar
 from webmetrics.llm.packing import pack_documents, token_encoder
 from webmetrics.llm.passages import drop_repeated_passages
 from webmetrics.llm.toxicity import score_toxicity
@@ -92,6 +93,33 @@ def test_near_duplicates_join_into_groups(spark, odd_docs):
     assert near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_that_share_only_what_all_texts_share(spark):
+    """All texts have one template and the same lowest shingles. Unrelated ones share 11 of 16 shingles, pairs 15."""
+    rng, hashes = random.Random(6), _Hashes()
+    while shingle_set(common := prose(rng, 15), hashes)[6] > 2**62:
+        pass
+    lowest = shingle_set(common, hashes)[:7]
+
+    def ending(start: str, n: int) -> str:
+        while (shingle_set(text := f"{start} {prose(rng, n)}", hashes)[:7] != lowest).any():
+            pass
+        return text
+
+    texts = [ending(common, 5) for _ in range(60)]
+    texts += [ending(text.rsplit(" ", 1)[0], 1) for text in texts[40:50]]
+    groups = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert groups == {i: i if i < 60 else i - 20 for i in range(70)}
+
+
+def test_blocks_are_compared_in_full():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.choice(60, size=n)).astype(np.uint64) for n in rng.integers(20, 300, 80)]
+    block = pd.DataFrame({"doc_id": range(80), "group": [i // 2 for i in range(80)], "n_shingles": list(map(len, sets))})
+    found = _pairs_of_block(block.assign(halves=[s.astype(np.int32) for s in sets]))
+    expected = {(i, j) for i in range(80) for j in range(i + 1, 80) if i // 2 != j // 2 and similar(sets[i], sets[j])}
+    assert expected and set(zip(found.doc_id, found.other_id)) == expected
+
+
 def test_repeated_passages_match_brute_force(spark, odd_docs):
     docs = odd_docs.where("doc_id not in (12, 13)")
     got = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}

@@ -3,13 +3,14 @@
 Sets are grouped in bands of similar size. A band's scheme deals all shingles into partitions of a few shingles each,
 and every partition into three parts. Any two of the three make a signature, so two similar sets share one wherever
 their differences in a partition fall into one part. Sets that are too small for that enumerate subsets of their first
-shingles instead. Documents that share a signature are compared in full with the first few of them, and links
-between documents join into components.
+shingles instead. Documents that share a signature are compared with a few of them first, which joins large groups
+cheaply. Whatever is still apart after that is looked up by its rarest shingles, as similar sets must share some of
+them, and compared pair by pair. Links between documents join into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations, count
 
@@ -35,6 +36,12 @@ LOWEST = 8
 
 #: Documents of a signature that all others are compared with at a time, after the first one.
 HUBS = 4
+#: Once a turn links less than this share of the documents that are still apart, the others are compared pair by pair.
+LEAST_LINKED = 0.1
+#: Counters, as a power of two, that tell rare shingles from common ones. Shingles that share one only look less rare.
+COUNTER_BITS = 20
+#: Documents with a rare shingle up to which they are paired one by one, and documents of a block if there are more.
+FEW, BLOCK = 30, 1000
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -164,6 +171,83 @@ def _with_hubs(rows: DataFrame, n: int) -> DataFrame:
     return rows.join(found.where("low != high").select("signature", "hubs"), "signature")
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts have a shingle, by its low bits: ``2 ** COUNTER_BITS`` numbers whatever the input."""
+
+    def count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, counts = _Hashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, shingle_set(text, hashes) & np.uint64(len(counts) - 1), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+    found = texts.select("text").mapInPandas(count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int32)
+    counts[found["counter"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
+    return counts
+
+
+def _by_rarity(texts: DataFrame) -> DataFrame:
+    """Low halves of each text's shingles, rarest first, and its rarest ones whole, of which similar sets share one."""
+    counts = _shingle_counts(texts)
+
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = _Hashes()
+        for batch in batches:
+            halves, rare = [], []
+            for text in batch["text"]:
+                shingles = shingle_set(text, hashes)
+                shingles = shingles[np.argsort(counts[shingles & np.uint64(len(counts) - 1)], kind="stable")]
+                halves.append(shingles.astype(np.uint32).view(np.int32))
+                rare.append(shingles[: len(shingles) + 1 - -(-len(shingles) * SIMILARITY // 100)].view(np.int64))
+            yield batch[["doc_id", "group", "n_shingles"]].assign(halves=halves, rare=rare)
+
+    schema = "doc_id long, group long, n_shingles long, halves array<int>, rare array<long>"
+    return texts.select("doc_id", "group", "n_shingles", "text").mapInPandas(order, schema)
+
+
+def _pairs_of_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of different groups that are similar by the halves of their shingles, which share no less than the whole ones."""
+    sizes, groups, ids = (block[c].to_numpy() for c in ("n_shingles", "group", "doc_id"))
+    owners = np.repeat(np.arange(len(block)), [len(x) for x in block["halves"]])
+    _, columns, counts = np.unique(np.concatenate(block["halves"].to_list()), return_inverse=True, return_counts=True)
+    several = counts[columns] > 1
+    owners, columns = owners[several], (np.cumsum(counts > 1) - 1)[columns[several]]
+    by_column = np.argsort(columns, kind="stable")
+    owners, columns = owners[by_column], columns[by_column]
+    shared = np.zeros((len(block), len(block)), np.float32)
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        own = slice(*np.searchsorted(columns, (start, start + 4096)))
+        held = np.zeros((len(block), 4096), np.float32)
+        np.add.at(held, (owners[own], columns[own] - start), 1)
+        shared += held @ held.T
+    alike = (100 + SIMILARITY) * shared >= SIMILARITY * (sizes[:, None] + sizes)
+    one, other = np.nonzero(alike & (groups[:, None] < groups))
+    return pd.DataFrame({"group": groups[one], "doc_id": ids[one], "other_group": groups[other], "other_id": ids[other]})
+
+
+def _remaining_pairs(texts: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs of ``texts`` (``doc_id``, ``group``, ``n_shingles``, ``text``) of different groups, all similar ones among them."""
+    sets = kept(_by_rarity(texts), "by_rarity")
+    rows = sets.select("doc_id", "group", "n_shingles", F.explode("rare").alias("key"))
+    keys = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+    rows = kept(rows.join(keys.where("low != high").select("key", "size"), "key"), "keys")
+    few = rows.where(F.col("size") <= FEW)
+    others = few.select("key", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n"))
+    pairs = few.join(others, "key").where("group < other_group")
+    pairs = pairs.where(100 * F.least("n_shingles", "other_n") >= SIMILARITY * F.greatest("n_shingles", "other_n"))
+    pairs = pairs.select("group", "doc_id", "other_group", "other_id")
+    n = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("doc_id"), n).cast("int"), F.col("other")
+    blocks = rows.where(F.col("size") > FEW).select("key", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), n - 1)).alias("other"))
+    blocks = blocks.select("key", "doc_id", F.least("own", other).alias("one"), F.greatest("own", other).alias("other"))
+    blocks = blocks.join(sets.drop("rare"), "doc_id").groupBy("key", "one", "other")
+    pairs = pairs.union(blocks.applyInPandas(_pairs_of_block, "group long, doc_id long, other_group long, other_id long"))
+    b = F.struct(F.col("other_group").alias("group"), F.col("other_id").alias("doc_id"))
+    return pairs.select(F.struct("group", "doc_id").alias("a"), b.alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of ``docs`` (``doc_id``, ``text``) linked by a similarity of 0.75 or more.
 
@@ -174,7 +258,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have a null component. Repeated rows are all returned. An empty table gives no rows; other columns are not read.
 
     Every document is compared with the first one that shares a signature with it. Where that doesn't connect them all,
-    the others are compared with a few more of them, again and again until that finds no further link.
+    the others are compared with a few more of them, as long as that links many. Those that still share a signature with
+    another group are then compared with all documents that they can be similar to.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near_duplicates")
@@ -192,23 +277,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = known.join(copies.select(F.col("chosen").alias("doc_id")), "doc_id", "left_semi")
     rows = rows.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles", F.col("doc_id").alias("group"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = pairs.distinct().join(texts.toDF("first", "one"), F.col("a.doc_id") == F.col("first"))
+        pairs = pairs.join(texts.toDF("second", "other"), F.col("b.doc_id") == F.col("second"))
+        found = pairs.where(_linked("one", "other")).select(F.col("b.group").alias("src"), F.col("a.group").alias("dst"))
+        return kept(found.distinct(), name)
+
     for turn in count():
         shared = kept(_with_hubs(rows, HUBS if turn else 1), f"shared{turn}")
         pairs = shared.select("doc_id", "n_shingles", "group", F.explode("hubs").alias("hub")).where("group != hub.group")
         smaller, larger = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
         pairs = pairs.where(100 * smaller >= SIMILARITY * larger)
         a, b = F.struct("group", "doc_id"), F.struct("hub.group", "hub.doc_id")
-        pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        pairs = pairs.join(texts.toDF("first", "one"), F.col("a.doc_id") == F.col("first"))
-        pairs = pairs.join(texts.toDF("second", "other"), F.col("b.doc_id") == F.col("second"))
-        found = pairs.where(_linked("one", "other")).select(F.col("b.group").alias("src"), F.col("a.group").alias("dst"))
-        found = kept(found.distinct(), f"links{turn}")
-        if found.isEmpty() and turn:
-            break
+        found = linked(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")), f"links{turn}")
         links = links.union(found)
         merged = connected_components(found).toDF("group", "merged")
         rows = shared.where(~F.exists("hubs", lambda hub: hub["doc_id"] == F.col("doc_id"))).join(merged, "group", "left")
         rows = rows.select("signature", "doc_id", "n_shingles", F.coalesce("merged", "group").alias("group"))
+        apart = rows.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        apart = kept(rows.join(apart, "signature", "left_semi").select("doc_id", "group", "n_shingles").distinct(), f"apart{turn}")
+        n = apart.count()
+        if not n or turn and found.count() < LEAST_LINKED * n:
+            break
+    if n:
+        links = links.union(linked(_remaining_pairs(apart.join(texts, "doc_id"), kept), "last_links"))
     components = connected_components(links)
     named = sets.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component_id").distinct(), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
