@@ -169,6 +169,12 @@ def test_main_text_of_pages_never_seen(spark):
     assert right > 0.97 * total
 
 
+def test_a_head_ends_without_its_end_tag():
+    for start in ("<body><article>", "<article>", ""):
+        page = pages.Page(f"<html><head><meta charset=utf-8><title>T</title>{start}Some text")
+        assert [text for _, _, text in page.texts] == ["Some text"]
+
+
 def test_secrets_are_told_from_look_alikes(spark):
     key = "f91f2b873bc89b9c5b8b3a486adf32c8523be758"  # all keys here are made up for the test
     texts = [f'my token = "{key}" here', f"see commit {key} of it", "the internationalization_of_words", None, ""]

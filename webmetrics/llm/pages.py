@@ -25,6 +25,8 @@ TRAINING_PAGES = 240
 PAGES_AT_ONCE = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head. Any other one ends it, as its end tag can be left out.
+HEAD_TAGS = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that hold no text to read.
 SILENT = frozenset("head script style noscript template svg math iframe object select textarea button title".split())
 INLINE = frozenset(
@@ -55,6 +57,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.counts["head"] and (tag == "body" or self.tags[self.open[-1]] == "head" and tag not in HEAD_TAGS):
+            self.leave({"head"}, frozenset(("template",)))
         if tag not in INLINE:
             self.block += 1
             if self.counts["p"]:
@@ -94,6 +98,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.leave({"head"}, frozenset())
         if not self.silent:
             self.texts.append((self.open[-1], self.block, data))
 
