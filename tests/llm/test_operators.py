@@ -182,6 +182,15 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert {(r.doc_id, r.finding) for r in secrets.find_secrets(docs).where("is_secret").collect()} == {(0, key)}
 
 
+def test_every_candidate_of_a_word_is_judged(spark):
+    key = "f91f2b873bc89b9c5b8b3a486adf32c8523be758"  # made up for the test
+    texts = [f"https://api.example.com/v1/users/list?token={key}", f'{{"name":"internationalization_of_words","token":"{key}"}}']
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    expected = [(0, "com/v1/users/list"), (0, f"token={key}"), (1, "internationalization_of_words"), (1, key)]
+    assert [(r.doc_id, r.finding) for r in found] == expected
+    assert found[3].is_secret and not found[2].is_secret
+
+
 def test_toxic_words_raise_the_score(spark):
     rng, rows, labels = random.Random(8), [], []
     for i in range(600):

@@ -128,7 +128,7 @@ def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel | Pipe
     """Score every candidate in ``docs`` (``doc_id``, ``text``) by ``forest``, or by one that learns from examples.
 
     Returns a row per candidate: ``doc_id``, ``word_no`` (from 0, words being parted by white space), ``finding``,
-    ``score`` from 0 to 1 and ``is_secret``. Of a word with several candidates the first counts. Null and empty texts
+    ``score`` from 0 to 1 and ``is_secret``. A word with several candidates gives a row for each. Null and empty texts
     have none; repeated documents give repeated rows; an empty table gives none. Other columns are not read.
     """
     forest = forest or fit_forest(example_findings(docs.sparkSession))
@@ -138,13 +138,24 @@ def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel | Pipe
     n = F.size("words") - 2
     in_context = F.arrays_zip(F.slice("words", 1, n).alias("a"), F.slice("words", 2, n).alias("b"), F.slice("words", 3, n).alias("word"))
     numbered = F.transform(in_context, lambda x, i: F.struct(i.alias("word_no"), x["a"].alias("a"), x["b"].alias("b"), x["word"].alias("word")))
-    candidates = words.select("doc_id", F.explode(F.filter(numbered, lambda x: x["word"].rlike(CANDIDATE))).alias("x")).select(
+    found = words.select("doc_id", F.explode(F.filter(numbered, lambda x: x["word"].rlike(CANDIDATE))).alias("x")).select(
         "doc_id",
         "x.word_no",
-        F.regexp_extract("x.word", CANDIDATE, 0).alias("finding"),
         F.concat_ws(" ", "x.a", "x.b").alias("before"),
-        F.col("x.word").alias("around"),
+        F.arrays_zip(
+            F.regexp_extract_all("x.word", F.lit(CANDIDATE), F.lit(0)).alias("finding"), F.split("x.word", CANDIDATE).alias("left")
+        ).alias("parts"),
     )
+    # a candidate's context in its word reaches to the candidates beside it; the one before it may be its name
+    parts = F.transform(
+        F.slice("parts", 1, F.size("parts") - 1),
+        lambda x, i: F.struct(
+            x["finding"].alias("finding"),
+            F.when(i == 0, F.col("before")).otherwise(F.get("parts", i - 1)["finding"]).alias("before"),
+            F.concat(x["left"], x["finding"], F.get("parts", i + 1)["left"]).alias("around"),
+        ),
+    )
+    candidates = found.select("doc_id", "word_no", F.explode(parts).alias("x")).select("doc_id", "word_no", "x.*")
     features = array_to_vector(_features(F.col("finding"), F.col("before"), F.col("around"))).alias("features")
     scored = forest.transform(candidates.select("doc_id", "word_no", "finding", features))
     score = vector_to_array("probability")[1]
