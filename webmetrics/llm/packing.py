@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, functions as F
 OPEN_SEQUENCES = 32_768
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's control string and its id.
+CONTROL = {"<|endoftext|>": 50256}
 
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-def token_encoder(folder: str) -> Callable[[str], np.ndarray]:
-    """Turns a text into the ids of ``byte_bpe_50k.json``, control strings taken as text.
+def token_encoder(folder: str, control_ids: bool = False) -> Callable[[str], np.ndarray]:
+    """Turns a text into the ids of ``byte_bpe_50k.json``.
+
+    A control string that stands in a text is ordinary text, so that no document can end early. With ``control_ids``
+    it becomes its own single id, as the tokenizer file has it.
 
     The rank file of the same vocabulary gives the same ids several times as fast. Its reader refuses runs of a
     million white-space characters, which then take the slower way.
@@ -35,14 +40,15 @@ def token_encoder(folder: str) -> Callable[[str], np.ndarray]:
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=CONTROL)
+    allowed = set(CONTROL) if control_ids else set()
 
     def encode(text: str) -> np.ndarray:
         try:
-            return fast.encode_to_numpy(text, disallowed_special=())
+            return fast.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
         except ValueError:
             slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-            slow.encode_special_tokens = True
+            slow.encode_special_tokens = not control_ids
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
@@ -92,12 +98,14 @@ def pack_documents(
     *,
     capacity: int = 1024,
     end_id: int = 2,
+    control_ids: bool = False,
     open_sequences: int = OPEN_SEQUENCES,
 ) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) and pack them into sequences of at most ``capacity`` ids.
 
     Each document ends with ``end_id``. Only documents longer than a sequence are cut. ``tokenizer_folder`` holds
-    the vocabulary's files on every worker; without it, ``TOKENIZER_DIR`` names it.
+    the vocabulary's files on every worker; without it, ``TOKENIZER_DIR`` names it. ``control_ids`` is as in
+    ``token_encoder``.
 
     Returns a row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of its document before it), ``length``,
     ``ids`` (little-endian 32-bit numbers), ``sequence_id`` and ``offset``, its place there. The pieces of a
@@ -108,7 +116,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(tokenizer_folder or os.environ["TOKENIZER_DIR"])
+        encode = token_encoder(tokenizer_folder or os.environ["TOKENIZER_DIR"], control_ids)
         bins, first = OpenSequences(capacity, open_sequences), TaskContext.get().partitionId() << 36
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -131,7 +139,7 @@ def pack_documents(
 
 def run_pack_documents(spark, folder: str) -> DataFrame:
     """Where each piece of every document goes, with a checksum of its ids."""
-    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), control_ids=True)
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
