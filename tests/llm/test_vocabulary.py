@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from webmetrics.llm.divergence import LOWER, TERM, source_divergence
+from webmetrics.llm.divergence import PART, count_terms, source_divergence
 from webmetrics.llm.packing import token_encoder
 from webmetrics.llm.spelling import spelling_variants, words_in
 from webmetrics.llm.windows import RoomTree, best_fit_decreasing, fill_windows, pack_windows
@@ -120,6 +121,16 @@ def test_words_are_runs_of_letters(spark):
     assert sorted(r.word for r in got) == ["abcdefg", "hijklmn", "letters", "normales", "straßen"]
 
 
+def terms_of(text: str) -> list[str]:
+    lower = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower)
+
+
+def test_terms_of_long_texts_are_whole():
+    text = "Ein LANGER Text\x85\u00a0É_1 " * (PART // 20) + "漢字" * PART
+    assert count_terms(text.encode()) == Counter(term.encode() for term in terms_of(text))
+
+
 def test_source_divergence_matches_brute_force(spark, texts):
     rng = random.Random(4)
     rows = [(t, rng.choice(["en", "de", None]), rng.choice(["a", "b", "c", "dé", None, "é"]), 0) for t in texts]
@@ -130,7 +141,7 @@ def test_source_divergence_matches_brute_force(spark, texts):
 
     counts, documents, groups = defaultdict(Counter), defaultdict(Counter), set()
     for text, lang, source, _ in rows:
-        terms = Counter(TERM.findall((text or "").translate(LOWER)))
+        terms = Counter(terms_of(text or ""))
         groups.add((lang or "", source or ""))
         documents[lang or ""].update(terms.keys())
         for group in ((lang or "", source or ""), (lang or "", None)):

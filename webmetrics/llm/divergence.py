@@ -1,16 +1,16 @@
 """How far the vocabulary of each source differs from that of every other source and of its whole language.
 
 The comparison is a cube of sources by sources by terms. Sources and terms are dealt into blocks, and each task owns
-one cell: a block of sources, another (or the same) and a block of terms. It gets the counts of just these, compares
+one cell: a block of sources, another (or the same) and a block of terms. It gets the shares of just these, compares
 all its pairs of sources both ways, and returns one number a pair. Adding those up along the terms gives the result.
+Cells of a single block of sources also compare these with their language and return the terms that stand out.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .columns import written
 
-#: A term is a run of letters, which are all characters beyond ASCII too. Only A-Z are lower-cased.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+#: A term is a run of letters, which are all characters beyond ASCII too. Of the letters, only A-Z are lower-cased, and
+#: spaces stand for all else. UTF-8 has bytes from 0x80 on for what lies beyond ASCII, so this works on plain bytes.
+SPACED = bytes(c | 32 if chr(c) in ascii_uppercase else c if chr(c) in ascii_lowercase or c >= 0x80 else 32 for c in range(256))
+#: Bytes of a text that are split at a time.
+PART = 1 << 20
 
 #: Documents of a language that a term must occur in.
 LEAST_DOCUMENTS = 3
@@ -33,15 +35,26 @@ TOP_TERMS = 200
 #: Sources and terms of a cell's blocks, on average.
 BLOCK_SOURCES, BLOCK_TERMS = 16, 16_384
 #: Counts that a task gathers before it hands them on.
-HELD_COUNTS = 300_000
+HELD_COUNTS = 800_000
 
-TALLY = "lang string, source string, term string, n long, documents long"
+TALLY = "lang string, source string, term binary, n long, documents long"
+
+
+def count_terms(text: bytes) -> Counter[bytes]:
+    """The terms of a text, with how often each occurs."""
+    spaced, start, terms = text.translate(SPACED), 0, Counter()
+    while start < len(spaced):
+        end = spaced.find(b" ", start + PART)
+        end = len(spaced) if end < 0 else end
+        terms.update(spaced[start:end].split())
+        start = end
+    return terms
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by group, added up as far as memory allows."""
     names = ["lang", "source", "term", "n", "documents"]
-    types = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
+    types = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def handed_on() -> Iterator[pa.RecordBatch]:
@@ -54,7 +67,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = 0
     for batch in batches:
         for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-            terms = Counter(map(itemgetter(0), TERM.finditer(text.as_py().translate(LOWER))))
+            terms = count_terms(text.as_py())
             occurrences, documents = counts[lang, source]
             held -= len(occurrences)
             occurrences.update(terms)
@@ -67,29 +80,31 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
-    """The term's share of a vocabulary, with one occurrence added to each of its terms; exact at any size."""
-    scaled = F.lit(SHARES).cast("decimal(10,0)") * (n + 1).cast("decimal(20,0)")
-    return F.call_function("div", scaled, (total + terms).cast("decimal(20,0)")) + 1
-
+    """The term's share of a vocabulary, with one occurrence added to each of its terms.
 
-def _excess(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+    The quotient comes in steps of three digits, which keeps whole numbers exact up to 9e15 occurrences.
+    """
+    share, rest, all_terms = F.lit(1).cast("long"), (n + 1).cast("long"), total + terms
+    for digits in (SHARES // 10**3, SHARES // 10**6, 1):
+        rest = rest * 1000
+        share += F.call_function("div", rest, all_terms) * digits
+        rest = rest % all_terms
+    return share
 
 
-def _compare(cell: pd.DataFrame) -> pd.DataFrame:
-    """Partial divergences of all pairs of sources that meet in a cell.
+def _compare(cell: pd.DataFrame, top_terms: int) -> pd.DataFrame:
+    """Partial divergences of all pairs of sources that meet in a cell, and the cell's telling terms of each source.
 
     A row without a term stands for each source and has its share of a term that it lacks. Terms that both sources
     lack all add the same, so the first block of terms adds that for the whole vocabulary, and each term that one of
     them has adds its difference from it.
     """
     lacking = cell["term"].isna()
-    sources = cell[lacking].sort_values("source")
-    at, terms = np.searchsorted(sources["source"], cell["source"][~lacking]), pd.factorize(cell["term"][~lacking])
-    none = sources["share"].to_numpy()
-    shares = np.repeat(none[:, None], len(terms[1]), axis=1)
-    shares[at, terms[0]] = cell["share"][~lacking]
-    own, blocks = sources["source"].to_numpy(), sources["source_block"].to_numpy()
+    sources, having = cell[lacking].sort_values("source"), cell[~lacking]
+    own, blocks, none = (sources[c].to_numpy() for c in ("source", "source_block", "share"))
+    at, (term, terms) = np.searchsorted(own, having["source"]), pd.factorize(having["term"])
+    shares = np.repeat(none[:, None], len(terms), axis=1)
+    shares[at, term] = having["share"]
     low, high = cell["low"].iloc[0], cell["high"].iloc[0]
     vocabulary = sources["terms"].iloc[0] if cell["term_block"].iloc[0] == 0 else 0
     found = []
@@ -97,26 +112,31 @@ def _compare(cell: pd.DataFrame) -> pd.DataFrame:
         others = np.flatnonzero((blocks == (high if blocks[i] == low else low)) & (np.arange(len(own)) != i))
         same = (none[i] - none[others]) ** 2 // none[others]
         partial = ((p - shares[others]) ** 2 // shares[others]).sum(axis=1) + (vocabulary - len(p)) * same
-        found.append(pd.DataFrame({"source": own[i], "item": own[others], "value": partial}))
-    return pd.concat(found).assign(lang=cell["lang"].iloc[0])[["lang", "source", "item", "value"]]
-
-
-def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """The divergence of each source from every other one of its language."""
-    own = ["lang", "source", "terms", "source_block", "source_blocks", "term", "share"]
+        found.append(pd.DataFrame({"source": own[i], "part": "pair", "item": own[others], "value": partial}))
+    if low == high:
+        above = having[having["share"] > having["lang_share"]]
+        value = (above["share"] - above["lang_share"]) ** 2 // above["lang_share"]
+        telling = pd.DataFrame({"source": above["source"], "part": "term", "item": above["term"], "value": value})
+        telling = telling[value.groupby(above["source"]).rank(method="min", ascending=False) <= top_terms]
+        in_order = telling.sort_values(["source", "value", "item"], ascending=[True, False, True])
+        found.append(in_order.groupby("source").head(top_terms))
+    return pd.concat(found).assign(lang=cell["lang"].iloc[0])[["lang", "source", "part", "item", "value"]]
+
+
+def _cells(kept: DataFrame, groups: DataFrame) -> DataFrame:
+    """The shares that each cell of the cube needs."""
+    of_slice = ["lang", "source", "terms", "source_block", "source_blocks", "term", "share", "lang_share"]
     lacked = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)
     each_block = F.explode(F.sequence(F.lit(0), F.col("term_blocks") - 1))
-    lacking = groups.withColumns({"term": F.lit(None).cast("string"), "share": lacked, "term_block": each_block})
+    lacking = groups.withColumns(
+        {"term": F.lit(None).cast("string"), "share": lacked, "lang_share": lacked, "term_block": each_block}
+    )
     having = kept.withColumn("term_block", F.pmod(F.xxhash64("term"), "term_blocks"))
-    slices = lacking.select(*own, "term_block").union(having.select(*own, "term_block"))
+    slices = lacking.select(*of_slice, "term_block").union(having.select(*of_slice, "term_block"))
     other = F.explode(F.sequence(F.lit(0), F.col("source_blocks") - 1))
-    cells = slices.withColumn("other", other).withColumns(
+    return slices.withColumn("other", other).withColumns(
         {"low": F.least("source_block", "other"), "high": F.greatest("source_block", "other")}
     )
-    partial = cells.groupBy("lang", "low", "high", "term_block").applyInPandas(
-        _compare, "lang string, source string, item string, value long"
-    )
-    return partial.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(
@@ -142,43 +162,56 @@ def source_divergence(
     columns are not read. All sums are whole numbers, so the result doesn't depend on the order of rows.
     """
     read = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    tallies = read.mapInArrow(_tally, TALLY).groupBy("lang", "source", "term")
-    counts = written(tallies.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "term_counts")
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-    vocabulary = whole.where(F.col("documents") >= least_documents).drop("documents")
-    of_lang = vocabulary.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
-    found = counts.drop("documents").join(vocabulary, ["lang", "term"])
-    of_group = found.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    occurring = read.select("lang", "source").distinct()
-
-    def blocks(n: str, size: int) -> Column:
-        return F.greatest(F.ceil(F.col(n) / size), F.lit(1))
-
-    groups = written(
-        occurring.join(occurring.groupBy("lang").agg(F.count("*").alias("sources")), "lang")
-        .join(of_lang, "lang", "left")
-        .join(of_group, ["lang", "source"], "left")
-        .fillna(0, ["terms", "total", "lang_total"])
-        .withColumns({"source_blocks": blocks("sources", block_sources), "term_blocks": blocks("terms", block_terms)})
-        .withColumn("source_block", F.pmod(F.xxhash64("source"), "source_blocks")),
-        "term_groups",
+    # Tasks have added up their own counts, so these go straight to where a term of a language is judged.
+    tallies = read.withColumn("text", F.col("text").cast("binary")).mapInArrow(_tally, TALLY)
+    tallies = tallies.withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+    of_term = Window.partitionBy(F.xxhash64("lang", "term"), "lang", "term")
+    by_source = tallies.groupBy("lang", "source", "term")
+    counts = by_source.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).withColumns(
+        {
+            "lang_n": F.sum("n").over(of_term),
+            "lang_documents": F.sum("documents").over(of_term),
+            "is_first": F.col("source") == F.min("source").over(of_term),
+        }
+    )
+    found = counts.where(F.col("lang_documents") >= least_documents).drop("documents", "lang_documents")
+    found = written(found, "term_counts")
+
+    totals = found.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if("is_first").alias("first_terms"))
+    of_lang = Window.partitionBy("lang")
+    groups = (
+        read.select("lang", "source")
+        .distinct()
+        .join(totals, ["lang", "source"], "left")
+        .fillna(0, ["total", "first_terms"])
+        .withColumns(
+            {
+                "terms": F.sum("first_terms").over(of_lang),
+                "lang_total": F.sum("total").over(of_lang),
+                "source_blocks": F.greatest(F.ceil(F.count("*").over(of_lang) / block_sources), F.lit(1)),
+            }
+        )
+        .withColumns(
+            {
+                "term_blocks": F.greatest(F.ceil(F.col("terms") / block_terms), F.lit(1)),
+                "source_block": F.pmod(F.xxhash64("source"), "source_blocks"),
+            }
+        )
     )
+    groups = written(groups, "term_groups")
     kept = found.join(groups, ["lang", "source"]).withColumns(
         {
             "share": _share(F.col("n"), F.col("total"), F.col("terms")),
             "lang_share": _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")),
         }
     )
-    terms = kept.where("share > lang_share").select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-        _excess(F.col("share"), F.col("lang_share")).alias("value"),
-    )
-    pairs = _pairs(kept, groups)
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    best = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
-    ranked = pairs.withColumns({"part": F.lit("pair"), "rank": F.row_number().over(order)})
-    return ranked.select(columns).union(best.select(columns))
+    compared = _cells(kept, groups).groupBy("lang", "low", "high", "term_block").applyInPandas(
+        lambda cell: _compare(cell, top_terms), "lang string, source string, part string, item string, value long"
+    )
+    values = compared.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    ranked = values.withColumn("rank", F.row_number().over(order))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
 
 
 def run_source_divergence(spark, folder: str) -> DataFrame:
