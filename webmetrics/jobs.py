@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webmetrics.plans import ads, analytics, coverage, cross, geo, inspection, keywords, quality, search, traffic
+from webmetrics.plans import ads, analytics, coverage, cross, geo, inspection, keywords, links, quality, search, search_daily, traffic, visitors
 from webmetrics.streaming import hits as stream_hits
 from webmetrics.streaming import search as stream_search
 
@@ -97,6 +97,18 @@ JOBS: dict[str, Job] = {
     "resolve_seed_urls": geo.run_resolve_seed_urls,
     "date_coverage": coverage.run_date_coverage,
     "available_dates": coverage.run_available_dates,
+    "hourly_traffic_report": traffic.run_hourly_traffic_report,
+    "search_reports_by_dimensions": search_daily.run_search_reports_by_dimensions,
+    "search_demand_by_category": search_daily.run_search_demand_by_category,
+    "competing_pages": search_daily.run_competing_pages,
+    "expected_search_clicks": search_daily.run_expected_search_clicks,
+    "search_year_comparison": search_daily.run_search_year_comparison,
+    "revenue_by_query": cross.run_revenue_by_query,
+    "site_monthly_overview": cross.run_site_monthly_overview,
+    "index_status_changes": inspection.run_index_status_changes,
+    "internal_link_rank": links.run_internal_link_rank,
+    "revenue_by_first_channel": visitors.run_revenue_by_first_channel,
+    "visitor_retention": visitors.run_visitor_retention,
     "quarantine_bad_pages": quality.run_quarantine_bad_pages,
     "upsert_search_daily": search.run_upsert_search_daily,
     "stream_search_ingest": stream_search.run_stream_search_ingest,

@@ -7,6 +7,7 @@ each job with it.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -17,5 +18,9 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stating the result of job ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The DuckDB statement stating the result of job ``name``.
+
+    ``{other_job}`` in a statement stands for that job's own statement.
+    """
+    text = (_HERE / f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda job: f"(\n{reference_sql(job[1])}\n)", text)

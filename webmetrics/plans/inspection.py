@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from webmetrics.functions import dates, urls
 from webmetrics.operators.dedupe import latest_by
@@ -179,3 +180,35 @@ def indexed_pages_without_clicks(inspections: DataFrame, search_pages: DataFrame
 
 def run_indexed_pages_without_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return indexed_pages_without_clicks(_pages(spark, folder), read_table(spark, folder, SEARCH_PAGES))
+
+
+# ---------------------------------------------------------------- history
+
+def index_status_changes(pages: DataFrame) -> DataFrame:
+    """Every inspection whose verdict differs from the one before it of the same URL, with what was true before.
+
+    Failed inspections are skipped.  A missing verdict is a verdict of its own.  ``previous_since`` is when the
+    previous verdict was first seen in its unbroken run.  The window holds the inspections of one URL, whose number
+    the inspection service limits per day.
+    """
+    by_time = Window.partitionBy("site_id", "url").orderBy("fetched_at", "request_id")
+    previous = index_candidates(pages).select(
+        "site_id", "url", "request_id", "fetched_at", "verdict", "coverage_state",
+        F.lag("request_id").over(by_time).isNull().alias("_is_first"),
+        F.lag("verdict").over(by_time).alias("previous_verdict"),
+        F.lag("coverage_state").over(by_time).alias("previous_coverage_state"),
+    )
+    changed = ~F.col("_is_first") & ~F.col("verdict").eqNullSafe(F.col("previous_verdict"))
+    run_start = F.last(F.when(F.col("_is_first") | F.col("_changed"), F.col("fetched_at")), ignorenulls=True)
+    runs = previous.withColumn("_changed", changed).withColumn("_since", run_start.over(by_time))
+    runs = runs.withColumn("previous_since", F.lag("_since").over(by_time))
+    passed = F.lit("PASS")
+    return runs.where("_changed").select(
+        "site_id", "url", "request_id", F.col("fetched_at").alias("changed_at"), "previous_verdict", "verdict",
+        "previous_coverage_state", "coverage_state", "previous_since",
+        (F.col("previous_verdict").eqNullSafe(passed) & ~F.col("verdict").eqNullSafe(passed)).alias("dropped"),
+    )
+
+
+def run_index_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return index_status_changes(_pages(spark, folder))

@@ -587,6 +587,10 @@ def _hit_dimension_columns() -> dict[str, list[Column]]:
     ssm = F.col("sessionSourceMedium")
     return {
         "date": [dates.date_of_minute(F.col("dateHourMinute")).alias("record_date")],
+        "dateHour": [
+            dates.parse_date_hour_minute_date(F.col("dateHourMinute")).alias("record_date"),
+            F.concat(F.substring("dateHourMinute", 9, 2), F.lit(":00:00")).alias("record_time"),
+        ],
         "month": [F.trunc(dates.date_of_minute(F.col("dateHourMinute")), "month").alias("month")],
         "landingPagePath": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
         "landingPagePlusQueryString": [landing_page(F.col("landingPagePlusQueryString")).alias("landing_page")],
@@ -594,6 +598,8 @@ def _hit_dimension_columns() -> dict[str, list[Column]]:
         "sourceMedium": _channel(ssm),
         "deviceCategory": [F.col("deviceCategory").alias("device")],
         "userType": [F.col("userType").alias("user_type")],
+        "shoppingStage": [F.col("shoppingStage").alias("shopping_stage")],
+        "searchUsed": [F.col("searchUsed").alias("search_used")],
         "productName": [clean_name(F.col("productName")).alias("product_name")],
         "site": [F.col("site_id")],
     }
@@ -640,9 +646,10 @@ def analytics_report(
 
     Names follow the analytics API (``ga:`` optional, metric lists may nest).
     Dimension clauses filter hits before grouping and metric clauses filter
-    groups after it.  Ratios are recomputed from summed parts.  With
-    ``add_flags`` a channel dimension adds ``is_google_organic`` and a user-type
-    dimension adds ``is_new_user``.  With ``order_by_metric`` rows are ordered
+    groups after it.  Ratios are recomputed from summed parts.  ``dateHour``
+    leaves out hits without a valid time.  With ``add_flags`` the channel, user
+    type, shopping stage, site search and item quantity each add their boolean
+    flag (see :mod:`webmetrics.functions.hits`).  With ``order_by_metric`` rows are ordered
     by it, descending, then by the dimensions; ``limit`` keeps the top rows.
     """
     if end < start:
@@ -654,6 +661,8 @@ def analytics_report(
         raise ValueError(f"unknown report fields: {unknown}")
     day = dates.date_of_minute(F.col("dateHourMinute"))
     src = hits.where(F.col("dateHourMinute").rlike(dates.DATE_HOUR_MINUTE_PATTERN) & day.between(F.lit(start), F.lit(end)))
+    if "dateHour" in dims:
+        src = src.where(dates.parse_date_hour_minute_date(F.col("dateHourMinute")).isNotNull())
     dim_cond = clause_condition(dimension_clauses, {c: F.col(c) for c in hits.columns}, "dimension")
     if dim_cond is not None:
         src = src.where(dim_cond)
@@ -686,10 +695,15 @@ def analytics_report(
     met_cond = clause_condition(metric_clauses, {c: F.col(c) for c in grouped.columns}, "metric")
     if met_cond is not None:
         grouped = grouped.where(met_cond)
-    if add_flags and "source" in keys:
-        grouped = grouped.withColumn("is_google_organic", H.is_google_organic(F.col("source"), F.col("medium")))
-    if add_flags and "user_type" in keys:
-        grouped = grouped.withColumn("is_new_user", H.is_new_user(F.col("user_type")))
+    if add_flags:
+        flags = {
+            "source": ("is_google_organic", lambda: H.is_google_organic(F.col("source"), F.col("medium"))),
+            "user_type": ("is_new_user", lambda: H.is_new_user(F.col("user_type"))),
+            "shopping_stage": ("shopping_stage_all", lambda: H.is_shopping_stage_all(F.col("shopping_stage"))),
+            "search_used": ("has_site_search", lambda: H.has_site_search(F.col("search_used"))),
+            "item_quantity": ("has_item", lambda: H.has_item(F.col("item_quantity"))),
+        }
+        grouped = grouped.withColumns({name: test() for c, (name, test) in flags.items() if c in grouped.columns})
     if order_by_metric is not None:
         name = HIT_METRICS[order_by_metric[3:] if order_by_metric.startswith("ga:") else order_by_metric][0]
         grouped = grouped.orderBy(F.col(name).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys])
@@ -706,3 +720,23 @@ def run_analytics_report(spark: SparkSession, folder: str) -> DataFrame:
         ["sessions", ["transactions", "itemRevenue"], "users", "transactionsPerSession"],
         add_flags=True,
     )
+
+
+HOURLY_REPORT_COLUMNS = [
+    "site_id", "record_date", "record_time", "source", "medium", "is_google_organic", "user_type", "is_new_user",
+    "shopping_stage", "shopping_stage_all", "search_used", "has_site_search", "item_revenue", "item_quantity", "has_item",
+    "sessions", "transactions", "users",
+]
+
+
+def run_hourly_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report by hour, channel, visitor type, shopping stage and site search, and return it."""
+    checkpoint_dir(spark)
+    report = analytics_report(
+        _hits(spark, folder), read_table(spark, folder, COUNTRY_CODES),
+        ["site", "dateHour", "sessionSourceMedium", "userType", "shoppingStage", "searchUsed"],
+        ["itemRevenue", "itemQuantity", "sessions", "transactions", "users"],
+        add_flags=True,
+    )
+    path = work_dir(spark, "hourly_traffic_report")
+    return write_partitioned(report, path, ["record_date"]).select(*HOURLY_REPORT_COLUMNS)
