@@ -189,7 +189,11 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _by_rarity(texts: DataFrame) -> DataFrame:
-    """Low halves of each text's shingles, rarest first, and its rarest ones whole, of which similar sets share one."""
+    """Low halves of each text's shingles, rarest first, and its rarest ones whole.
+
+    Similar sets share one of these. The smaller set has it among its first ``n_rarest`` ones, which are fewer: it shares
+    more of its own shingles with a larger set than the larger one does with it.
+    """
     counts = _shingle_counts(texts)
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,9 +205,10 @@ def _by_rarity(texts: DataFrame) -> DataFrame:
                 shingles = shingles[np.argsort(counts[shingles & np.uint64(len(counts) - 1)], kind="stable")]
                 halves.append(shingles.astype(np.uint32).view(np.int32))
                 rare.append(shingles[: len(shingles) + 1 - -(-len(shingles) * SIMILARITY // 100)].view(np.int64))
-            yield batch[["doc_id", "group", "n_shingles"]].assign(halves=halves, rare=rare)
+            rarest = [len(h) + 1 - -(-2 * SIMILARITY * len(h) // (100 + SIMILARITY)) for h in halves]
+            yield batch[["doc_id", "group", "n_shingles"]].assign(halves=halves, rare=rare, n_rarest=rarest)
 
-    schema = "doc_id long, group long, n_shingles long, halves array<int>, rare array<long>"
+    schema = "doc_id long, group long, n_shingles long, halves array<int>, rare array<long>, n_rarest int"
     return texts.select("doc_id", "group", "n_shingles", "text").mapInPandas(order, schema)
 
 
@@ -230,19 +235,28 @@ def _pairs_of_block(block: pd.DataFrame) -> pd.DataFrame:
 def _remaining_pairs(texts: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Pairs of ``texts`` (``doc_id``, ``group``, ``n_shingles``, ``text``) of different groups, all similar ones among them."""
     sets = kept(_by_rarity(texts), "by_rarity")
-    rows = sets.select("doc_id", "group", "n_shingles", F.explode("rare").alias("key"))
-    keys = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-    rows = kept(rows.join(keys.where("low != high").select("key", "size"), "key"), "keys")
+    rows = sets.select("doc_id", "group", "n_shingles", "n_rarest", F.posexplode("rare").alias("at", "key"))
+    rows = rows.select("doc_id", "group", "n_shingles", "key", (F.col("at") < F.col("n_rarest")).alias("rarest"))
+    # The smaller set of a pair has the key among its rarest ones, so a key leads from these to larger sets only.
+    smallest = F.min(F.when(F.col("rarest"), F.col("n_shingles"))).alias("smallest")
+    keys = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), smallest)
+    keys = keys.where("low != high and smallest is not null").select("key", "smallest")
+    rows = kept(rows.join(keys, "key").where("n_shingles >= smallest").drop("smallest"), "keys")
+    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
     few = rows.where(F.col("size") <= FEW)
-    others = few.select("key", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n"))
+    others = few.select(
+        "key", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n"),
+        F.col("rarest").alias("other_rarest"),
+    )
     pairs = few.join(others, "key").where("group < other_group")
+    pairs = pairs.where(F.when(F.col("n_shingles") <= F.col("other_n"), F.col("rarest")).otherwise(F.col("other_rarest")))
     pairs = pairs.where(100 * F.least("n_shingles", "other_n") >= SIMILARITY * F.greatest("n_shingles", "other_n"))
     pairs = pairs.select("group", "doc_id", "other_group", "other_id")
     n = F.ceil(F.col("size") / BLOCK).cast("int")
     own, other = F.pmod(F.xxhash64("doc_id"), n).cast("int"), F.col("other")
     blocks = rows.where(F.col("size") > FEW).select("key", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), n - 1)).alias("other"))
     blocks = blocks.select("key", "doc_id", F.least("own", other).alias("one"), F.greatest("own", other).alias("other"))
-    blocks = blocks.join(sets.drop("rare"), "doc_id").groupBy("key", "one", "other")
+    blocks = blocks.join(sets.drop("rare", "n_rarest"), "doc_id").groupBy("key", "one", "other")
     pairs = pairs.union(blocks.applyInPandas(_pairs_of_block, "group long, doc_id long, other_group long, other_id long"))
     b = F.struct(F.col("other_group").alias("group"), F.col("other_id").alias("doc_id"))
     return pairs.select(F.struct("group", "doc_id").alias("a"), b.alias("b"))
@@ -286,6 +300,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     for turn in count():
         shared = kept(_with_hubs(rows, HUBS if turn else 1), f"shared{turn}")
+        if turn:
+            apart = kept(shared.select("doc_id", "group", "n_shingles").distinct(), f"apart{turn}")
+            n = apart.count()
+            if not n:
+                break
+            if turn > 1 and found.count() < LEAST_LINKED * n:
+                links = links.union(linked(_remaining_pairs(apart.join(texts, "doc_id"), kept), "last_links"))
+                break
         pairs = shared.select("doc_id", "n_shingles", "group", F.explode("hubs").alias("hub")).where("group != hub.group")
         smaller, larger = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
         pairs = pairs.where(100 * smaller >= SIMILARITY * larger)
@@ -295,13 +317,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         merged = connected_components(found).toDF("group", "merged")
         rows = shared.where(~F.exists("hubs", lambda hub: hub["doc_id"] == F.col("doc_id"))).join(merged, "group", "left")
         rows = rows.select("signature", "doc_id", "n_shingles", F.coalesce("merged", "group").alias("group"))
-        apart = rows.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        apart = kept(rows.join(apart, "signature", "left_semi").select("doc_id", "group", "n_shingles").distinct(), f"apart{turn}")
-        n = apart.count()
-        if not n or turn and found.count() < LEAST_LINKED * n:
-            break
-    if n:
-        links = links.union(linked(_remaining_pairs(apart.join(texts, "doc_id"), kept), "last_links"))
     components = connected_components(links)
     named = sets.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component_id").distinct(), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
