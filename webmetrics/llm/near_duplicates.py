@@ -34,8 +34,8 @@ PARTITIONS, PARTITION_SIZE, PARTS = 24, 8, 3
 #: Lowest shingles of a whole set, by as many orders, of which each signature also holds one.
 LOWEST = 8
 
-#: Documents of a signature that all others are compared with at a time, after the first one.
-HUBS = 4
+#: Documents of a signature that all others are compared with at a time.
+HUBS = 1
 #: Once a turn links less than this share of the documents that are still apart, the others are compared pair by pair.
 LEAST_LINKED = 0.1
 #: Counters, as a power of two, that tell rare shingles from common ones. Shingles that share one only look less rare.
@@ -272,8 +272,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have a null component. Repeated rows are all returned. An empty table gives no rows; other columns are not read.
 
     Every document is compared with the first one that shares a signature with it. Where that doesn't connect them all,
-    the others are compared with a few more of them, as long as that links many. Those that still share a signature with
-    another group are then compared with all documents that they can be similar to.
+    they are compared with the next one, as long as that links many. Those that still share a signature with another
+    group are then compared with all documents that they can be similar to.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near_duplicates")
@@ -299,7 +299,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return kept(found.distinct(), name)
 
     for turn in count():
-        shared = kept(_with_hubs(rows, HUBS if turn else 1), f"shared{turn}")
+        shared = kept(_with_hubs(rows, HUBS), f"shared{turn}")
         if turn:
             apart = kept(shared.select("doc_id", "group", "n_shingles").distinct(), f"apart{turn}")
             n = apart.count()
