@@ -6,9 +6,11 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from webmetrics.plans import ads, analytics, geo, quality, traffic
+from webmetrics.streaming import hits as stream_hits
 
 T0 = dt.datetime(2024, 1, 2, 3, 4, 5)
 
@@ -159,3 +161,16 @@ def test_ads_report_conditions(spark):
     assert [tuple(r) for r in out.collect()] == [(10, dt.date(2024, 1, 5), 3)]
     daily = ads.monthly_cpc(rows).where(F.col("customer_id") == "431-870-2256").orderBy("month").collect()
     assert [(r["clicks"], r["cost_micros"], r["rows_without_cost"], r["cpc_micros"]) for r in daily] == [(3, 50, 0, 50 / 3), (0, 0, 1, None)]
+
+
+def test_csv_that_reads_back_otherwise_is_refused(spark, tmp_path):
+    rows = spark.createDataFrame([('a, "b"', 1), (" edge ", None), (" edge ", None)], "name string, n long")
+    assert sorted(map(str, geo.write_csv_checked(rows, str(tmp_path / "same")).collect())) == sorted(map(str, rows.collect()))
+    with pytest.raises(ValueError):
+        geo.write_csv_checked(spark.createDataFrame([("",)], "name string"), str(tmp_path / "other"))
+
+
+def test_hours_count_whatever_their_minute(spark):
+    times = ["202401010099", "202401012500", "202413010000", "(other)", None, "2024010100"]
+    kept = stream_hits._valid_hits(spark.createDataFrame([(t,) for t in times], "dateHourMinute string")).collect()
+    assert [row.hour for row in kept] == ["2024010100"]

@@ -89,8 +89,9 @@ def test_parse_compact_date(spark):
 
 
 def test_year_week_examples(spark):
-    got = many(spark, dates.parse_year_week, ["202301", "202300", "202501", "20231", "202354", "2023ab"])
+    got = many(spark, dates.parse_year_week, ["202301", "202300", "202400", "202401", "202501", "20231", "202354", "2023ab"])
     assert got == {"202301": dt.date(2023, 1, 2), "202300": dt.date(2022, 12, 26), "202501": dt.date(2025, 1, 6),
+                   "202400": dt.date(2024, 1, 1), "202401": dt.date(2024, 1, 1),
                    "20231": None, "202354": None, "2023ab": None}
 
 
@@ -98,12 +99,7 @@ def test_year_week_matches_python_week_numbering(spark):
     values = [f"{y}{w:02d}" for y in range(2000, 2041) for w in range(0, 54)]
     got = many(spark, dates.parse_year_week, values)
     for v in values:
-        jan1 = dt.date(int(v[:4]), 1, 1)
-        if v.endswith("00") and jan1.weekday() == 0:
-            # Week 0 is the week before the first Monday even when the year starts on a Monday.
-            expected = jan1 - dt.timedelta(days=7)
-        else:
-            expected = dt.datetime.strptime(v + "1", "%Y%W%w").date()
+        expected = dt.datetime.strptime(v + "1", "%Y%W%w").date()
         assert got[v] == expected, v
 
 

@@ -73,9 +73,10 @@ def parse_date_hour_date(value: Column) -> Column:
 def parse_year_week(value: Column) -> Column:
     """Monday of week ``ww`` of year ``yyyy`` for a ``yyyyww`` value.
 
-    Week 1 starts on the year's first Monday and week 0 is the week before it,
-    as in ``%W`` week numbering (not ISO weeks).  Values that are not six digits
-    or have a week above 53 give null.
+    Week 1 starts on the year's first Monday (these are not ISO weeks).  Week 0
+    starts on the last Monday on or before 1 January, which may lie in the year
+    before; in a year that begins on a Monday it is the same as week 1.  Values
+    that are not six digits or have a week above 53 give null.
     """
     year = F.substring(value, 1, 4).cast("int")
     week = F.substring(value, 5, 2).cast("int")
@@ -83,7 +84,7 @@ def parse_year_week(value: Column) -> Column:
     first_monday = F.next_day(F.date_sub(jan1, 1), "Mon")
     return F.when(
         value.rlike(YEAR_WEEK_PATTERN) & (week <= 53) & (year >= 1),
-        F.date_add(first_monday, (week - 1) * 7),
+        F.when(week == 0, F.next_day(F.date_sub(jan1, 7), "Mon")).otherwise(F.date_add(first_monday, (week - 1) * 7)),
     )
 
 

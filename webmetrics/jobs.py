@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from webmetrics.plans import ads, analytics, coverage, cross, geo, inspection, keywords, links, quality, search, search_daily, traffic, visitors
+from webmetrics.sources import csv_export
 from webmetrics.streaming import hits as stream_hits
 from webmetrics.streaming import search as stream_search
 
@@ -60,6 +61,8 @@ JOBS: dict[str, Job] = {
     "parse_report_date": analytics.run_parse_report_date,
     "parse_year_week": analytics.run_parse_year_week,
     "scan_detect_type": analytics.run_scan_detect_type,
+    "scan_csv_export": csv_export.run_scan_csv_export,
+    "analytics_report_catalogue": analytics.run_analytics_report_catalogue,
     "ingest_analytics_reports": analytics.run_ingest_analytics_reports,
     "ingest_url_inspections": inspection.run_ingest_url_inspections,
     "url_parts": inspection.run_url_parts,

@@ -19,6 +19,7 @@ KEYWORD_PAGES = "keyword_pages"
 AD_ROWS = "ad_rows"
 COUNTRY_CODES = "country_codes"
 GEO_TARGETS = "geo_targets"
+CSV_EXPORTS = "csv_exports"
 
 
 def table_path(folder: str, name: str) -> str:

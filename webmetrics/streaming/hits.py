@@ -47,9 +47,10 @@ def run_stream_traffic_hits_dedupe(spark: SparkSession, folder: str) -> DataFram
 
 
 def _valid_hits(stream: DataFrame) -> DataFrame:
-    return stream.where(dates.date_hour_minute_time(F.col("dateHourMinute")).isNotNull()).withColumn(
-        "hour", F.substring("dateHourMinute", 1, 10)
-    )
+    """Hits with a 12-digit time of an hour that exists, whatever its minute, and that ``hour``."""
+    value = F.col("dateHourMinute")
+    hour = F.when(value.rlike(dates.DATE_HOUR_MINUTE_PATTERN), F.substring(value, 1, 10))
+    return stream.withColumn("hour", hour).where(dates.parse_date_hour_date(F.col("hour")).isNotNull())
 
 
 def hourly_hit_totals(stream: DataFrame) -> DataFrame:
