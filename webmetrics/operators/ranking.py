@@ -5,20 +5,20 @@ Neither operator sends a whole group, or the whole table, to one task:
 - :func:`top_k_per_group` ranks inside salted sub-groups first, keeps k rows
   of each, then ranks the survivors, so a hot group contributes at most
   ``k * salt_buckets`` rows to its final window.
-- :func:`dense_row_id` numbers rows inside fixed value ranges and adds each
-  range's offset, so no window spans the whole table.
+- :func:`dense_row_id` stores the table in sorted ranges and numbers rows by
+  their place there, so no window spans the whole table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from webmetrics.storage import work_dir
+
 DEFAULT_SALT_BUCKETS = 64
 
 
@@ -57,32 +57,18 @@ def dense_row_id(
 ) -> DataFrame:
     """Prepend a zero-based dense ``name`` numbering rows by ``order_col`` (unique, non-null).
 
-    Range boundaries come from approximate quantiles of ``order_col`` and a
-    ``Bucketizer`` assigns each row its range by binary search, so the number
-    of ranges can grow with the data.  Each range is numbered with a window
-    partitioned by the range, and the ranges' cumulative counts (one row per
-    range, ``rows / rows_per_range`` rows in all) give the offsets.
+    Rows are written once, each file holding one sorted range of about ``rows_per_range`` rows however large the table
+    is.  A row's number is its place in its file plus the rows of the files before, so nothing is sorted or counted
+    again but one row a file.
     """
     n = df.count()
-    if n == 0:
-        return df.select(F.lit(None).cast("bigint").alias(name), *df.columns).limit(0)
-    n_ranges = max(1, -(-n // rows_per_range))
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    if bounds:
-        keyed = df.withColumn("_key", F.col(order_col).cast("double"))
-        bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_key", outputCol="_rf")
-        ranged = bucketizer.transform(keyed).withColumn("_range", F.col("_rf").cast("int")).drop("_key", "_rf")
-    else:
-        ranged = df.withColumn("_range", F.lit(0))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).select("_range", F.coalesce("_off", F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_range").orderBy(order_col)
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_off") + F.row_number().over(within) - 1)
-        .select(name, *df.columns)
+    path = work_dir(spark, "row_ranges")
+    ranges = df.repartitionByRange(max(1, -(-n // rows_per_range)), order_col).sortWithinPartitions(order_col)
+    ranges.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
+    files = stored.groupBy("_file").agg(F.count("*").alias("_n"), F.min(order_col).alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = files.select("_file", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return stored.join(offsets, "_file").select((F.col("_offset") + F.col("_place")).alias(name), *df.columns)
