@@ -56,8 +56,8 @@ def latest_by(
     )
 
 
-def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """For each key, the whole row that is smallest by ``order``.
+def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *of_all: Column) -> DataFrame:
+    """For each key, the whole row that is smallest by ``order``, then the aggregates ``of_all`` rows of the key.
 
     ``order`` is compared lexicographically (pass ``c.isNull()`` before ``c``
     to put nulls last), then the remaining columns break ties, so the winner
@@ -67,6 +67,8 @@ def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     rest = [c for c in df.columns if c not in keys]
     order_names = [f"_o{i}" for i in range(len(order))]
     packed = F.struct(*[c.alias(n) for c, n in zip(order, order_names)], *[F.col(c) for c in rest])
-    return df.groupBy(*keys).agg(F.min(packed).alias("_w")).select(
-        *[F.col(c) if c in keys else F.col("_w")[c].alias(c) for c in df.columns]
+    found = df.groupBy(*keys).agg(F.min(packed).alias("_w"), *of_all)
+    return found.select(
+        *[F.col(c) if c in keys else F.col("_w")[c].alias(c) for c in df.columns],
+        *[c for c in found.columns if c not in (*keys, "_w")],
     )

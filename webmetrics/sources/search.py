@@ -39,8 +39,8 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
     return parsed.where(F.col("_j.rows").isNotNull()).select(*PAGE_COLUMNS, F.col("_j.rows").alias("rows"))
 
 
-def one_copy_per_page(parsed: DataFrame) -> DataFrame:
-    """Keep the earliest-landed copy of each ``(request_id, page_no)``.
+def one_copy_per_page(parsed: DataFrame, *of_all_copies: Column) -> DataFrame:
+    """Keep the earliest-landed copy of each ``(request_id, page_no)``, with aggregates ``of_all_copies`` if given.
 
     Ties on ``fetched_at`` go to the smallest ``site_id``, then ``report_id``
     (nulls last).  Copies are reduced by aggregation, so a page landed many
@@ -50,27 +50,25 @@ def one_copy_per_page(parsed: DataFrame) -> DataFrame:
         parsed,
         ["request_id", "page_no"],
         [F.col("fetched_at"), F.col("site_id").isNull(), F.col("site_id"), F.col("report_id").isNull(), F.col("report_id")],
+        *of_all_copies,
     )
 
 
-def latest_fetch_requests(parsed: DataFrame) -> DataFrame:
-    """Per report, the request with the greatest ``max(fetched_at)`` (ties: greatest request_id).
+def latest_fetch_pages(parsed: DataFrame) -> DataFrame:
+    """Pages of each report's latest successful fetch, one copy per page.
 
-    Works on page metadata only, one row per request, so it is small next to
-    the rows it selects.
+    The latest fetch is the request with the greatest ``fetched_at`` of all its landed pages (ties: greatest
+    ``request_id``).  It is chosen from the pages that were already reduced to one copy each, so payloads are read and
+    parsed once: Spark reuses the shuffled pages for both sides of the join.
     """
-    per_request = parsed.groupBy("report_id", "request_id").agg(F.max("fetched_at").alias("_t"))
-    return (
-        per_request.groupBy("report_id")
-        .agg(F.max(F.struct("_t", "request_id")).alias("_w"))
-        .select("report_id", F.col("_w.request_id").alias("request_id"))
+    pages = one_copy_per_page(parsed, F.max("fetched_at").alias("_t"))
+    # True for all pages that the join can keep. Stated here, it holds for both sides, which Spark can then share.
+    pages = pages.where(F.col("_t").isNotNull() & F.col("request_id").isNotNull())
+    per_request = pages.groupBy("report_id", "request_id").agg(F.max("_t").alias("_t"))
+    winners = per_request.groupBy("report_id").agg(F.max(F.struct("_t", "request_id")).alias("_w")).select(
+        "report_id", F.col("_w.request_id").alias("request_id")
     )
-
-
-def latest_fetch_pages(parsed: DataFrame) -> DataFrame:
-    """Pages of each report's latest successful fetch, one copy per page."""
-    winners = latest_fetch_requests(parsed)
-    return one_copy_per_page(parsed.join(winners, ["report_id", "request_id"], "left_semi"))
+    return pages.join(winners, ["report_id", "request_id"], "left_semi").select(parsed.columns)
 
 
 def dimension_value(dims: Column, keys: Column, name: str) -> Column:
