@@ -142,6 +142,36 @@ def test_questions_with_other_numbers_and_names_are_found(spark):
     assert {(r.doc_id, r.item_id, r.changed_slots > 0) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+QUESTIONS = {  # made up for the test: each question with a document that holds it
+    1: ("What is the capital of France?", "He asked: What is the capital of France? Nobody knew."),
+    2: ("12 + 35 + 8 + 90 + 14 + 7 + 3 + 66 + 5 = ?", "Add these up. 12 + 35 + 8 + 90 + 14 + 7 + 3 + 66 + 5 = 240"),
+    3: ("小明有十二个苹果，他吃了三个，还剩几个？", "问题：小明有十二个苹果，他吃了三个，还剩几个？答案是九。"),
+    4: (
+        "Anna buys 12 red apples. Anna eats 3 of them. Tom gives Anna 5 more. How many apples are left?",
+        "Maria buys 15 red apples. Maria eats 4 of them. Peter gives Maria 6 more. How many apples are left?",
+    ),
+    5: (
+        "On the way to the market Anna meets 7 friends, and each friend gives Anna 2 pears and one kiwi. How many pears has she?",
+        "On the way to the market Anna Maria meets 9 friends, and each friend gives Anna Maria 3 pears and one kiwi. How many pears has she?",
+    ),
+    6: ("Why?", "Because. Why? No reason."),
+}
+
+
+def test_short_foreign_and_renamed_questions_are_found(spark):
+    items = spark.createDataFrame([(i, item, 0) for i, (item, _) in QUESTIONS.items()], "item_id long, text string, place int")
+    texts = {i: text for i, (_, text) in QUESTIONS.items()}
+    texts |= {
+        7: "The capital of France is what we talk about. 12 + 35 + 9. Tell me why. 小明喜欢苹果。", 8: None, 9: "",
+        10: "Anna buys 12 red apples. Anna eats 3 of them. Peter gives Maria 5 more. How many apples are left?",  # two Annas
+    }
+    docs = spark.createDataFrame([(i, t, "a") for i, t in texts.items()], f"{DOCS}, hash string")
+    found = {(r.doc_id, r.item_id): r for r in find_benchmark_items(docs, items).collect()}
+    assert set(found) == {(i, i) for i in QUESTIONS}
+    assert [found[i, i].changed_slots > 0 for i in QUESTIONS] == [False, False, False, True, True, False]
+    assert find_benchmark_items(docs.limit(0), items).count() == find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(300, 8)), 1)
