@@ -9,19 +9,20 @@ logistic curve that is fitted, with its threshold, on labelled documents that th
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from .columns import unused
+from .columns import unused, written
 
-#: Labelled documents of either class to learn from at most, and characters of each that are used for that.
-TRAINING_DOCS, TRAINING_CHARS = 3000, 20_000
+#: Labelled documents of either class to learn from at most, with their whole texts.
+TRAINING_DOCS = 3000
 #: Words of a window, bytes of ordinary text in both dictionaries, and the score at the threshold.
 WINDOW, SHARED_BYTES, THRESHOLD = 4, 40_000, 0.7
+#: Ordinary documents that the shared text comes from, a stretch of each.
+SHARED_DOCS = 100
 #: A word or beginning counts as toxic in this many toxic documents, if that is so many times its ordinary share.
 LEAST_DOCS, LEAST_RATIO = 5, 20
 #: The compressor finds no match in a text's last bytes, so that these follow every window.
@@ -39,18 +40,31 @@ def _stems(text: str) -> set[str]:
     }
 
 
-def train_dictionaries(texts: list[str], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """Contents of the ordinary and of the toxic dictionary."""
-    found = {True: Counter(), False: Counter()}
-    for text, is_toxic in zip(texts, toxic):
-        found[bool(is_toxic)].update(_stems(text))
-    n = {k: np.sum(toxic == k) + 1 for k in (True, False)}
-    ratio = {s: (c + 0.5) / n[True] / ((found[False][s] + 0.5) / n[False]) for s, c in found[True].items() if c >= LEAST_DOCS}
-    telling = sorted((s for s in ratio if ratio[s] >= LEAST_RATIO), key=lambda s: (np.log(ratio[s]) * np.log(found[True][s]), s))
-    ordinary = [text for text, is_toxic in zip(texts, toxic) if not is_toxic]
-    each = SHARED_BYTES // max(1, min(len(ordinary), 100))
-    shared = " ".join(" ".join(_words(text[: 2 * each])) for text in ordinary[:100]).encode()[:SHARED_BYTES]
-    return shared, shared + "".join(telling).encode() + b" "
+def train_dictionaries(known: DataFrame) -> tuple[bytes, bytes]:
+    """Contents of the ordinary and of the toxic dictionary, from ``known`` (``doc_id``, ``text``, ``toxic``).
+
+    Tasks read the whole texts. What leaves them are the telling words and a stretch from somewhere in some documents.
+    """
+
+    def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(stem, toxic) for text, toxic in zip(batch["text"], batch["toxic"]) for stem in _stems(text)]
+            yield pd.DataFrame(found, columns=["stem", "toxic"])
+
+    documents = {row["toxic"]: row["count"] + 1 for row in known.groupBy("toxic").count().collect()}
+    counted = known.mapInPandas(stems, "stem string, toxic int").groupBy("stem").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")
+    )
+    ratio = (F.col("toxic") + 0.5) / documents[1] / ((F.col("ordinary") + 0.5) / documents[0])
+    telling = counted.where(F.col("toxic") >= LEAST_DOCS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
+    in_order = sorted(telling.collect(), key=lambda row: (np.log(row["ratio"]) * np.log(row["toxic"]), row["stem"]))
+
+    each = 2 * SHARED_BYTES // max(1, min(documents[0] - 1, SHARED_DOCS))
+    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - each, F.lit(0)) + 1)
+    some = known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SHARED_DOCS)
+    stretches = [row[0] for row in some.select(F.substring("text", (place + 1).cast("int"), F.lit(each))).collect()]
+    shared = " ".join(" ".join(_words(text)) for text in stretches).encode()[:SHARED_BYTES]
+    return shared, shared + "".join(row["stem"] for row in in_order).encode() + b" "
 
 
 def window_gains(dictionaries: tuple[bytes, bytes]) -> Callable[[str], np.ndarray]:
@@ -104,17 +118,31 @@ def fit_curve(rows: np.ndarray, toxic: np.ndarray, ordinary_weight: float) -> tu
     return slopes, float(weights[-1] - mean @ slopes - cut + np.log(THRESHOLD / (1 - THRESHOLD)))
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[pd.DataFrame, float]:
-    """A bounded sample of labelled documents, chosen by a hash of their ids, and how many an ordinary one stands for."""
+def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+    """A bounded sample of labelled documents, chosen by a hash of their ids, and how many an ordinary one stands for.
+
+    ``held`` marks two fifths of them, which the dictionaries don't see.
+    """
     order = F.xxhash64("doc_id")
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     n = {row["toxic"]: row["count"] for row in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
     weight = max(1, n.get(0, 0) / TRAINING_DOCS) / max(1, n.get(1, 0) / TRAINING_DOCS)
     sides = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(TRAINING_DOCS) for k in (0, 1)]
     chosen = F.broadcast(sides[0].union(sides[1]))  # at most twice TRAINING_DOCS rows of two numbers
-    text = F.substring("text", 1, TRAINING_CHARS).alias("text")
-    rows = docs.select("doc_id", text).join(chosen, "doc_id").orderBy(order, "doc_id", "text")
-    return rows.limit(2 * TRAINING_DOCS).toPandas(), weight
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    return written(rows.withColumn("held", F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(5)) < 2), "labelled_documents"), weight
+
+
+def _curve(held: DataFrame, dictionaries: tuple[bytes, bytes], weight: float) -> tuple[np.ndarray, float]:
+    """The score's curve, fitted to labelled documents whose features tasks work out."""
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gains = window_gains(dictionaries)
+        for batch in batches:
+            yield pd.DataFrame({"features": [features(gains(text)) for text in batch["text"]], "toxic": batch["toxic"]})
+
+    rows = held.mapInPandas(describe, "features array<double>, toxic int").toPandas().sort_values(["toxic", "features"], key=lambda c: c.map(str))
+    return fit_curve(np.array(rows["features"].to_list()), rows["toxic"].to_numpy(float), weight)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -129,13 +157,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("d
     kept = [F.col(f"`{column}`") for column in keep]
     name = unused(docs.select(kept), "score")
     known, weight = _training_rows(docs, labels)
-    texts, toxic = known["text"].fillna("").tolist(), known["toxic"].to_numpy(float)
-    held = np.arange(len(known)) % 3 == 0
-    if len(set(toxic[held])) < 2 or len(set(toxic[~held])) < 2:
+    classes = known.groupBy("held", "toxic").count().count()
+    if classes < 4:  # both classes, to learn from and to calibrate with
         return docs.select(*kept, F.lit(0.0).alias(name))
-    dictionaries = train_dictionaries([t for t, h in zip(texts, held) if not h], toxic[~held])
-    gains = window_gains(dictionaries)
-    slopes, offset = fit_curve(np.array([features(gains(t)) for t, h in zip(texts, held) if h]), toxic[held], weight)
+    dictionaries = train_dictionaries(known.where("not held"))
+    slopes, offset = _curve(known.where("held"), dictionaries, weight)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
