@@ -36,12 +36,23 @@ UNITS = frozenset(
 #: Scripts without spaces between words (Thai to Khmer, Japanese, Chinese), in which each character is a token.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
 _STOPS = ".!?:\n。！？："
-_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+|[{_STOPS}]")
+_NUMERAL = r"\d+(?:[.,:/]\d+)*"
+_ANY_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|{_NUMERAL}|[{_STOPS}{_UNSPACED}]")
+#: The same for texts without any of these characters, several times as fast.
+_LATIN_TOKEN = re.compile(rf"[^\W\d_]+|{_NUMERAL}|[.!?:\n]")
 _WORD, _CAPITALISED, _NUMBER, _UNIT, _STOP = range(5)
 _PLACEHOLDERS = {_CAPITALISED: 0x9E3779B97F4A7C15, _NUMBER: 0xC2B2AE3D27D4EB4F, _UNIT: 0x165667B19E3779F9}
 _STEP, _MIX = np.uint64(0x100000001B3), np.uint64(0xFF51AFD7ED558CCD)
 
 
+def _tokens(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _ANY_TOKEN.findall(text)
+    return _LATIN_TOKEN.findall(text)
+
+
 class _Codes(dict):
     """A 61-bit hash of each token's lower case, above three bits for its kind."""
 
@@ -65,7 +76,7 @@ def template(text: str, codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray,
     Every capitalised word is a name, also where it only begins a sentence, and names in a row are one. So a template
     stays the same when names get longer or move to the start. A unit is one only after a number.
     """
-    values = np.fromiter(map(codes.__getitem__, _TOKEN.findall(text)), np.uint64)
+    values = np.fromiter(map(codes.__getitem__, _tokens(text)), np.uint64)
     kinds = (values & np.uint64(7)).astype(np.int8)
     before = np.concatenate([[_STOP], kinds[:-1]])[: len(kinds)]
     slot = (kinds == _NUMBER) | (kinds == _CAPITALISED) | (kinds == _UNIT) & (before == _NUMBER)
