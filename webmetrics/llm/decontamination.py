@@ -38,8 +38,9 @@ _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u
 _STOPS = ".!?:\n。！？："
 _NUMERAL = r"\d+(?:[.,:/]\d+)*"
 _ANY_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|{_NUMERAL}|[{_STOPS}{_UNSPACED}]")
-#: The same for texts without any of these characters, several times as fast.
-_LATIN_TOKEN = re.compile(rf"[^\W\d_]+|{_NUMERAL}|[.!?:\n]")
+#: The same for texts in Latin-1, whose letters can be listed, which is several times as fast.
+_LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalnum() and not c.isdecimal())
+_LATIN_TOKEN = re.compile(rf"[{_LATIN_LETTERS}]+|[0-9]+(?:[.,:/][0-9]+)*|[.!?:\n]")
 _WORD, _CAPITALISED, _NUMBER, _UNIT, _STOP = range(5)
 _PLACEHOLDERS = {_CAPITALISED: 0x9E3779B97F4A7C15, _NUMBER: 0xC2B2AE3D27D4EB4F, _UNIT: 0x165667B19E3779F9}
 _STEP, _MIX = np.uint64(0x100000001B3), np.uint64(0xFF51AFD7ED558CCD)
