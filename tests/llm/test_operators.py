@@ -234,3 +234,22 @@ def test_toxic_words_raise_the_score(spark):
     scores = {r.doc_id: r.score for r in score_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
     right = [(scores[i] >= 0.7) == (i % 3 == 0) for i in range(500, 600)]
     assert np.mean(right) > 0.9 and 0 <= scores[601] < 0.7
+
+
+def test_main_text_of_odd_pages(spark):
+    """Pages made up for the test: one wrapped in a form, one that is no more than a form, an empty and a null one."""
+    text = ["".join(f"{word.capitalize()} is known, as many say, for what it does. " for word in prose(random.Random(i), 9).split()) for i in range(3)]
+    article = f"<div class=content>{''.join(f'<p>{t}</p>' for t in text)}</div>"
+    menu, search_box = "<ul class=menu><li><a href=/>Home</a><li><a href=/n>News</a></ul>", "<div class=search><input name=q>Find</div>"
+    state = "<input type=hidden name=state value=x>" * 40
+    html = [
+        f"<html><body><form id=form1 method=post>{state}{menu}{search_box}{article}<div class=footer>All rights reserved</div></form>",
+        f"<html><body><form id=login><p>Your name</p><input name=a><p>Your password</p><input name=b></form>{article}",
+        "",
+        None,
+    ]
+    rows = spark.createDataFrame(list(enumerate(html)) * 2, "page_id int, html string").withColumn("text", F.lit("other"))
+    found = pages.extract_main_text(rows).toDF("page_id", "other", "main").orderBy("page_id").collect()
+    want = "\n\n".join(t.strip() for t in text)
+    assert [row.main for row in found] == [want] * 4 + [""] * 4
+    assert pages.extract_main_text(rows.limit(0)).count() == 0

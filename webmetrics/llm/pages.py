@@ -40,9 +40,12 @@ SIDE_WORDS = frozenset(
     masthead topbar footer bottom copyright sidebar aside widget related recommended share social newsletter subscribe signup
     login search form cookie cookies consent notice alert popup modal comment comments reply replies disqus respond tags pagination pager""".split()
 )
+FIELDS = frozenset(("input", "select", "textarea"))
 #: Elements that end when one of the same group starts beside them.
 SIBLINGS = {tag: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for tag in group}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot tr".split())
+#: A form with more than this share of a page's text, and as many characters to each field, wraps the page.
+WRAPPING_SHARE, WRAPPING_CHARS = 0.5, 200
 
 
 class Page(HTMLParser):
@@ -53,6 +56,7 @@ class Page(HTMLParser):
         self.tags, self.words, self.parents, self.marks = ["html"], [frozenset()], [-1], [None]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.counts, self.block, self.silent = [0], Counter(), 0, 0
+        self.fields = Counter()  # to fill in, by form
         self.feed(html)
         self.close()
 
@@ -65,6 +69,8 @@ class Page(HTMLParser):
                 self.leave({"p"}, HOLDERS)
         if tag in SIBLINGS:
             self.leave(set(SIBLINGS[tag]), HOLDERS - {tag})
+        if tag in FIELDS and self.counts["form"] and ("type", "hidden") not in attrs:
+            self.fields[next(i for i in reversed(self.open) if self.tags[i] == "form")] += 1
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -125,6 +131,8 @@ class Page(HTMLParser):
             up = parents[i]
             above = rows[up] if i else np.zeros(19)
             main, side = tag in MAIN_TAGS or bool(words & MAIN_WORDS), tag in SIDE_TAGS or bool(words & SIDE_WORDS)
+            if tag == "form" and chars[i] > max(WRAPPING_SHARE * chars[0], WRAPPING_CHARS * (self.fields[i] + 1)):
+                side = bool(words & SIDE_WORDS - {"form"})
             beside = len(children[up]) if i else 1
             rows[i] = (
                 main, side, above[0] or above[2], above[1] or above[3], tag[0] == "h" and tag[1:].isdigit(), tag == "p",
@@ -257,9 +265,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the ``html`` column of ``pages`` by ``text``, the page's main text.
 
     Blocks are separated by an empty line; white space inside a block is one space. Menus, headers, footers, sidebars,
-    notices, adverts, forms and readers' comments are left out. A page without main text, or whose ``html`` is null or
-    empty, gets an empty text. Every row gives one row, repeated ones too; an empty table gives none. If another column
-    is called ``text``, the new one comes last.
+    notices, adverts, forms and readers' comments are left out, but not the text of a page that one form wraps. A page
+    without main text, or whose ``html`` is null or empty, gets an empty text. Every row gives one row, repeated ones
+    too; an empty table gives none. If another column is called ``text``, the new one comes last.
     """
     trees = fit_trees(pages.sparkSession)
 
