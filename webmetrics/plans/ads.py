@@ -97,8 +97,10 @@ def monthly_cpc(rows: DataFrame) -> DataFrame:
     )
 
 
-def _digits(customer_id: str) -> str:
-    return "".join(ch for ch in customer_id if ch.isdigit())
+def _written_forms(customer_id: str) -> list[str]:
+    """A customer's id as bare digits and as ``123-456-7890``: values that the scan can filter by."""
+    digits = "".join(ch for ch in customer_id if ch.isdigit())
+    return [digits, f"{digits[:3]}-{digits[3:6]}-{digits[6:]}"]
 
 
 def ads_report(
@@ -114,7 +116,7 @@ def ads_report(
 ) -> DataFrame:
     """Fields of one resource for one customer, flattened to columns.
 
-    ``customer_id`` may carry dashes; only its digits are compared.  Bare
+    ``customer_id`` may be written with or without dashes, here and in the rows.  Bare
     metric names get ``metrics.``.  A date selects ``segments.date`` equal to
     it, a pair selects the inclusive range.  Each condition is ``(field,
     value)`` or ``(field, op, value)`` with op one of ``=``, ``!=``, ``>``,
@@ -122,7 +124,7 @@ def ads_report(
     expression are ANDed.  Dotted paths become ``a/b`` column names and
     ``metrics.x`` becomes ``x``.
     """
-    src = rows.where((F.col("resource") == resource) & (F.regexp_replace("customer_id", "[^0-9]", "") == _digits(customer_id)))
+    src = rows.where((F.col("resource") == resource) & F.col("customer_id").isin(_written_forms(customer_id)))
     if isinstance(date, tuple):
         src = src.where(F.col("segments.date").between(F.lit(date[0]), F.lit(date[1])))
     elif date is not None:

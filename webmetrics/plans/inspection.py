@@ -9,12 +9,12 @@ from pyspark.sql.window import Window
 
 from webmetrics.functions import dates, urls
 from webmetrics.operators.dedupe import latest_by
-from webmetrics.operators.upsert import append_delta, compact_into, read_deltas
+from webmetrics.operators.upsert import append_delta, compact_into, fold_deltas, merge_new_files, read_deltas
 from webmetrics.plans.traffic import write_partitioned
 from webmetrics.sources import inspection as I
 from webmetrics.sources import search as S
-from webmetrics.sources.tables import INSPECTION_PAGES, SEARCH_PAGES, read_table
-from webmetrics.storage import checkpoint_dir, work_dir
+from webmetrics.sources.tables import INSPECTION_PAGES, SEARCH_PAGES, read_table, table_path
+from webmetrics.storage import checkpoint_dir, table_dir, work_dir
 
 INSPECTION_COLUMNS = [
     "request_id", "site_id", "url_full", "url", "url_parameter", "url_nodomain", "record_date", "record_time",
@@ -111,6 +111,7 @@ def index_candidates(pages: DataFrame) -> DataFrame:
 def merge_url_index_status(pages: DataFrame, table_path: str, batch_id: str | int | None = None) -> None:
     """Merge a batch of landed inspection calls into the index-status table at ``table_path``."""
     append_delta(index_candidates(pages), table_path, batch_id)
+    fold_deltas(pages.sparkSession, table_path, INDEX_CANDIDATE_SCHEMA, DataFrame.distinct)
 
 
 def read_url_index_status(spark: SparkSession, table_path: str) -> DataFrame:
@@ -137,9 +138,10 @@ def compact_url_index_status(spark: SparkSession, table_path: str, new_table_pat
 
 
 def run_upsert_url_index_status(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_dir(spark)
-    path = work_dir(spark, "url_index_status")
-    merge_url_index_status(_pages(spark, folder), path)
+    """The index-status table, kept from run to run, after merging the landed files that are new since the last run."""
+    source = table_path(folder, INSPECTION_PAGES)
+    path = table_dir(spark, "url_index_status", source)
+    merge_new_files(spark, source, path, lambda pages: merge_url_index_status(pages, path))
     return read_url_index_status(spark, path)
 
 

@@ -19,11 +19,11 @@ from webmetrics.functions import intent
 from webmetrics.functions.sketches import approx_distinct
 from webmetrics.operators.bands import POSITION_BAND_EDGES, band_index, band_table
 from webmetrics.operators.dedupe import latest_by
-from webmetrics.operators.upsert import append_delta, compact_into, read_deltas
+from webmetrics.operators.upsert import append_delta, compact_into, fold_deltas, merge_new_files, read_deltas
 from webmetrics.plans.traffic import write_partitioned
 from webmetrics.sources import search as S
-from webmetrics.sources.tables import SEARCH_PAGES, read_table
-from webmetrics.storage import checkpoint_dir, work_dir
+from webmetrics.sources.tables import SEARCH_PAGES, read_table, table_path
+from webmetrics.storage import checkpoint_dir, table_dir, work_dir
 
 BRAND_PATTERN = "alderbrook|alder brook"
 
@@ -301,16 +301,20 @@ def daily_candidates(pages: DataFrame) -> DataFrame:
     return latest_by(rows, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES)
 
 
+def _daily_winners(candidates: DataFrame) -> DataFrame:
+    return latest_by(candidates, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES)
+
+
 def merge_search_daily(pages: DataFrame, table_path: str, batch_id: str | int | None = None) -> None:
     """Merge a batch of landed search pages into the daily fact table at ``table_path``."""
     append_delta(daily_candidates(pages), table_path, batch_id)
+    fold_deltas(pages.sparkSession, table_path, DAILY_CANDIDATE_SCHEMA, _daily_winners)
 
 
 def read_search_daily(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily search fact table: per key the candidate of the latest fetch."""
     cands = read_deltas(spark, table_path, DAILY_CANDIDATE_SCHEMA)
-    best = latest_by(cands, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES)
-    return best.select(
+    return _daily_winners(cands).select(
         *DAILY_KEY, "clicks", "impressions", _ratio(F.col("clicks"), F.col("impressions")).alias("ctr"), "position",
         F.col("fetched_at").alias("last_fetched_at"),
     )
@@ -319,11 +323,12 @@ def read_search_daily(spark: SparkSession, table_path: str) -> DataFrame:
 def compact_search_daily(spark: SparkSession, table_path: str, new_table_path: str) -> None:
     """Copy the daily table's current winners into a fresh keyed table at ``new_table_path``."""
     cands = read_deltas(spark, table_path, DAILY_CANDIDATE_SCHEMA)
-    compact_into(latest_by(cands, DAILY_KEY, _DAILY_ORDER, _DAILY_VALUES), new_table_path)
+    compact_into(_daily_winners(cands), new_table_path)
 
 
 def run_upsert_search_daily(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_dir(spark)
-    path = work_dir(spark, "search_daily")
-    merge_search_daily(_pages(spark, folder), path)
+    """The daily table, kept from run to run, after merging the landed files that are new since the last run."""
+    source = table_path(folder, SEARCH_PAGES)
+    path = table_dir(spark, "search_daily", source)
+    merge_new_files(spark, source, path, lambda pages: merge_search_daily(pages, path))
     return read_search_daily(spark, path)

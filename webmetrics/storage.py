@@ -5,10 +5,14 @@ path of their own use :func:`work_dir`, which places tables under the shared
 checkpoint folder the cluster names in ``spark.checkpoint.dir``.  A local
 session without that setting gets a fresh private folder, which is only
 acceptable in local mode.
+
+Jobs that maintain a table over many runs use :func:`table_dir`, which gives
+the same path in every session.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -18,6 +22,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+#: Setting that names the shared folder of tables kept from run to run.
+TABLES_SETTING = "spark.webmetrics.tables.dir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only in local mode."""
     sc = spark.sparkContext
@@ -45,6 +53,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/webmetrics/{name}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Where job ``name`` keeps the table it maintains from the landed table at ``source``, in this run and later ones.
+
+    It lies under the folder that ``spark.webmetrics.tables.dir`` names, else under ``spark.checkpoint.dir``.  With
+    neither set, tables last as long as the session.
+    """
+    base = spark.conf.get(TABLES_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/webmetrics/tables/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file:"):
@@ -66,13 +84,13 @@ def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """True when the glob ``pattern`` matches at least one path."""
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that the glob ``pattern`` matches."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(pattern)
     found = jpath.getFileSystem(conf).globStatus(jpath)
-    return found is not None and len(found) > 0
+    return [status.getPath().toString() for status in found or []]
 
 
 @contextmanager

@@ -16,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from webmetrics.functions import dates
 from webmetrics.operators.dedupe import latest_by
 from webmetrics.operators.upsert import append_delta, read_deltas
-from webmetrics.sources.tables import TRAFFIC_HITS
-from webmetrics.storage import checkpoint_dir, work_dir
+from webmetrics.sources.tables import TRAFFIC_HITS, table_path
+from webmetrics.storage import table_dir
 from webmetrics.streaming.source import read_stream, use_disk_backed_state
 
 HOURLY_COLUMNS = ["site_id", "hour_start", "hits", "visitors", "sessions", "transactions", "item_revenue"]
+
+
 def dedupe_hits(stream: DataFrame) -> DataFrame:
     """Each hit once, however late it lands (stateful, no watermark)."""
     return stream.dropDuplicates(["hit_id"])
@@ -40,8 +42,8 @@ def run_clean_hits_stream(spark: SparkSession, folder: str, out_path: str, check
 
 
 def run_stream_traffic_hits_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_dir(spark)
-    base = work_dir(spark, "clean_hits")
+    """The clean hits table after the landed files that are new since the last run."""
+    base = table_dir(spark, "clean_hits", table_path(folder, TRAFFIC_HITS))
     run_clean_hits_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/table")
 
@@ -132,7 +134,7 @@ def run_hourly_traffic_stream(spark: SparkSession, folder: str, table_path: str,
 
 
 def run_stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_dir(spark)
-    base = work_dir(spark, "hourly_traffic")
+    """The hourly table after the landed files that are new since the last run."""
+    base = table_dir(spark, "hourly_traffic", table_path(folder, TRAFFIC_HITS))
     run_hourly_traffic_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint")
     return read_hourly_traffic(spark, f"{base}/table")

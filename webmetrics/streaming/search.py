@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from webmetrics.plans.search import merge_search_daily, read_search_daily
-from webmetrics.sources.tables import SEARCH_PAGES
-from webmetrics.storage import checkpoint_dir, work_dir
+from webmetrics.sources.tables import SEARCH_PAGES, table_path
+from webmetrics.storage import table_dir
 from webmetrics.streaming.source import read_stream
 
 
@@ -32,7 +32,7 @@ def run_search_daily_stream(spark: SparkSession, folder: str, table_path: str, c
 
 
 def run_stream_search_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_dir(spark)
-    base = work_dir(spark, "search_daily_stream")
+    """The daily table after the landed files that are new since the last run."""
+    base = table_dir(spark, "search_daily_stream", table_path(folder, SEARCH_PAGES))
     run_search_daily_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint")
     return read_search_daily(spark, f"{base}/table")
