@@ -106,7 +106,7 @@ def _written_forms(customer_id: str) -> list[str]:
 def ads_report(
     rows: DataFrame,
     resource: str,
-    customer_id: str,
+    customer_id: str | None,
     dimensions: Sequence[str],
     metrics: Sequence[str] = (),
     date: dt.date | tuple[dt.date, dt.date] | None = None,
@@ -114,7 +114,7 @@ def ads_report(
     condition_expr: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Fields of one resource for one customer, flattened to columns.
+    """Fields of one resource for one customer, or for all if it is None, flattened to columns.
 
     ``customer_id`` may be written with or without dashes, here and in the rows.  Bare
     metric names get ``metrics.``.  A date selects ``segments.date`` equal to
@@ -124,7 +124,9 @@ def ads_report(
     expression are ANDed.  Dotted paths become ``a/b`` column names and
     ``metrics.x`` becomes ``x``.
     """
-    src = rows.where((F.col("resource") == resource) & F.col("customer_id").isin(_written_forms(customer_id)))
+    src = rows.where(F.col("resource") == resource)
+    if customer_id is not None:
+        src = src.where(F.col("customer_id").isin(_written_forms(customer_id)))
     if isinstance(date, tuple):
         src = src.where(F.col("segments.date").between(F.lit(date[0]), F.lit(date[1])))
     elif date is not None:
@@ -174,15 +176,14 @@ def run_ads_monthly_cpc(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_cpc(_rows(spark, folder))
 
 
-# The daily ad-group report: one customer's rows over two years with clicks, by campaign, ad group and day.
-DAILY_REPORT_CUSTOMER = "431-870-2256"
+# The daily ad-group report: rows of all customers over two years with clicks, by campaign, ad group and day.
 DAILY_REPORT_RANGE = (dt.date(2023, 1, 1), dt.date(2024, 12, 31))
 
 
 def run_ads_report(spark: SparkSession, folder: str) -> DataFrame:
     return ads_report(
-        _rows(spark, folder), AD_GROUP_DAILY, DAILY_REPORT_CUSTOMER,
-        ["campaign.id", "campaign.name", "ad_group.id", "segments.date"],
+        _rows(spark, folder), AD_GROUP_DAILY, None,
+        ["customer_id", "campaign.id", "campaign.name", "ad_group.id", "segments.date"],
         ["clicks", "impressions", "cost_micros"],
         date=DAILY_REPORT_RANGE, conditions=[("metrics.clicks", ">", 0)],
     )
