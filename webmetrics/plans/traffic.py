@@ -93,7 +93,7 @@ TRAFFIC_REPORT_COLUMNS = [
 ]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> DataFrame:
     """Write Parquet partitioned by ``partition_cols`` and return it as read back, with the types that ``df`` has.
 
     The rebalance hint shuffles rows by the partition values and lets adaptive
@@ -101,9 +101,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     Coalescing is off for the write, so there is one writer per shuffle
     partition even when the output is small and many folders are written in
     parallel rather than by a single task.
+
+    Every combination of partition values is a folder with a file of its own,
+    so a column whose values grow in number with the data belongs in
+    ``sort_cols``: files are sorted by these, and readers skip what a filter
+    on them rules out by the files' statistics.
     """
     with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        rows = df.hint("rebalance", *partition_cols)
+        if sort_cols:
+            rows = rows.sortWithinPartitions(*partition_cols, *sort_cols)
+        rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
