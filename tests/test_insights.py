@@ -98,6 +98,27 @@ def test_cohorts_have_a_row_for_every_month(spark):
     ]
 
 
+def test_cohorts_fill_gaps_and_leave_out_hits_without_a_site(spark):
+    hits = _hits(spark, [
+        ("ann", "202311020000", None, 1.0, float("nan")), ("ann", "202402020000", None, 1.0, -2.0), ("ann", "202402030000", None, 1.0, 5.0),
+        ("bob", "202312010000", None, 1.0, 4.0), ("cat", "202405010000", None, 1.0, 9.0), (None, "202409010000", None, 1.0, 9.0),
+    ])
+    site = F.when(F.col("clientId") != "cat", F.col("site_id"))
+    report = visitors.visitor_retention(hits.withColumn("site_id", site))
+    got = report.orderBy("cohort_month", "months_since").collect()
+    assert [(str(r.cohort_month), r.months_since, r.cohort_visitors, r.visitors, r.transactions, r.item_revenue) for r in got] == [
+        ("2023-11-01", 0, 1, 1, 1.0, 0.0), ("2023-11-01", 1, 1, 0, 0.0, 0.0), ("2023-11-01", 2, 1, 0, 0.0, 0.0),
+        ("2023-11-01", 3, 1, 1, 2.0, 3.0), ("2023-12-01", 0, 1, 1, 1.0, 4.0), ("2023-12-01", 1, 1, 0, 0.0, 0.0),
+        ("2023-12-01", 2, 1, 0, 0.0, 0.0),
+    ]
+    assert visitors.visitor_retention(hits.where("false")).count() == 0
+
+
+def test_cohorts_read_the_hits_for_visits_and_first_months_only(spark, small_dir):
+    plan = visitors.run_visitor_retention(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+
+
 FACTS = (
     "site_id string, record_date date, country_iso_code string, device string, page string, landing_page string, "
     "query string, clicks double, impressions double, position double"

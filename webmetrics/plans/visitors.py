Visitor retention: sum up the cohorts once

Symptom: visitor_retention shuffled eight times what it read from the hits table.
Evidence: the cohort sizes, each site's last month and the report itself each planned the whole job again, so the plan scanned the hits six times. On 2,019,920 hits (0.06 GB) that was 459 MB of shuffle written, 547 MB read and 1344 CPU seconds a GB.
Fix: take cohort sizes and missing months from the summed rows with two windows that hold one site's pairs of months, and take first months from the hits as they are, since copies of a hit don't change a minimum.
Effect: at 1 GB of input CPU 1404 -> 506 s, shuffle 4.76 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.55 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5788 -> 3316 s, shuffle 30.14 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 3.31 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1141 -> 738 s, shuffle 4.10 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.51 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,16 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from webmetrics.functions import dates, hits as H
 from webmetrics.operators.dedupe import distinct_copies
 from webmetrics.sources.tables import TRAFFIC_HITS, read_table
 
 
+def _of_known_visitors(hits: DataFrame) -> DataFrame:
+    """Hits of known visitors at a valid time, copies included."""
+    day = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
+    return hits.where(F.col("clientId").isNotNull() & day.isNotNull())
+
+
 def _visits(hits: DataFrame, columns: list) -> DataFrame:
     """Distinct hits of known visitors at a valid time."""
-    day = dates.parse_date_hour_minute_date(F.col("dateHourMinute"))
-    return distinct_copies(hits.where(F.col("clientId").isNotNull() & day.isNotNull()), ["hit_id", "site_id", "clientId", *columns])
+    return distinct_copies(_of_known_visitors(hits), ["hit_id", "site_id", "clientId", *columns])
 
 
 def revenue_by_first_channel(hits: DataFrame) -> DataFrame:
@@ -66,17 +72,24 @@ def visitor_retention(hits: DataFrame) -> DataFrame:
         F.sum(H.zero_if_null(F.col("transactions"))).alias("transactions"),
         F.sum(H.zero_if_null(F.col("itemRevenue"))).alias("item_revenue"),
     )
-    first = active.groupBy("site_id", "clientId").agg(F.min("month").alias("cohort_month"))
+    # Copies of a hit don't change the first month, so this needs no distinct hits.
+    first = _of_known_visitors(hits).groupBy("site_id", "clientId").agg(F.min(month).alias("cohort_month"))
     seen = active.join(first, ["site_id", "clientId"]).groupBy(
         "site_id", "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
     ).agg(F.count("*").alias("visitors"), *(F.sum(c).alias(c) for c in ("transactions", "item_revenue")))
-    cohorts = seen.where("months_since = 0").select("site_id", "cohort_month", F.col("visitors").alias("cohort_visitors"))
-    last = seen.groupBy("site_id").agg(F.max(F.expr("add_months(cohort_month, months_since)")).alias("_last"))
-    months = F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int"))
-    grid = cohorts.join(last, "site_id").withColumn("months_since", F.explode(months)).drop("_last")
-    filled = grid.join(seen, ["site_id", "cohort_month", "months_since"], "left")
+    # From here on a site has a row for each pair of months at most. Each row also gives the months up to the next one.
+    cohort = Window.partitionBy("site_id", "cohort_month").orderBy("months_since")
+    last = F.max(F.expr("add_months(cohort_month, months_since)")).over(Window.partitionBy("site_id"))
+    months_left = F.months_between("_last", "cohort_month").cast("int")
+    filled = seen.withColumn("_last", last).select(
+        "*",
+        F.first("visitors").over(cohort).alias("cohort_visitors"),
+        F.coalesce(F.lead("months_since").over(cohort) - 1, months_left).alias("_until"),
+    ).withColumn("_month", F.explode(F.sequence("months_since", "_until")))
+    measures = ("visitors", "transactions", "item_revenue")
+    filled = filled.withColumns({c: F.when(F.col("_month") == F.col("months_since"), F.col(c)) for c in measures})
     return filled.fillna(0, ["visitors"]).fillna(0.0, ["transactions", "item_revenue"]).select(
-        "site_id", "cohort_month", "months_since", "cohort_visitors", "visitors",
+        "site_id", "cohort_month", F.col("_month").alias("months_since"), "cohort_visitors", "visitors",
         (F.col("visitors") / F.col("cohort_visitors")).alias("retention"), "transactions", "item_revenue",
     )
 
