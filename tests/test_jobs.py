@@ -144,6 +144,25 @@ def test_streams_survive_restart_and_late_copies(spark, small_dir):
     assert_same_rows(stream_hits.read_hourly_traffic(spark, hourly_out), duckdb_rows(small_dir, reference_sql("stream_hourly_traffic")))
 
 
+def test_hourly_stream_keys_hits_by_a_number(spark, tmp_path):
+    """Made-up hits: copies, an unknown visitor, a minute that doesn't exist, early years and times that are no hours."""
+    rows = [
+        (1, "s", "202401020359", "ann", 1.0, 5.0), (1, "s", "202401020359", "ann", 1.0, 5.0), (2, "s", "202401020399", None, None, -2.0),
+        (3, "s", "098701020300", "ann", 1.0, None), (4, "s", "202401022400", "ann", 1.0, 5.0), (5, "s", "(other)", "ann", 1.0, 5.0),
+        (6, None, "202401020300", "bob", 1.0, 1.0),
+    ]
+    columns = "hit_id long, site_id string, dateHourMinute string, clientId string, sessions double, itemRevenue double"
+    hits = spark.createDataFrame(rows, columns).withColumn("transactions", F.lit(0.0))
+    hits.write.parquet(str(tmp_path / "traffic_hits.parquet"))
+    for keyed in (stream_hits.hourly_hit_totals(hits), stream_hits.hourly_visitor_counts(hits)):
+        assert dict(keyed.dtypes)["hour"] == "bigint"
+    stream_hits.run_hourly_traffic_stream(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = {(r.site_id, str(r.hour_start), r.hits, r.visitors, r.sessions, r.item_revenue) for r in stream_hits.read_hourly_traffic(spark, str(tmp_path / "out")).collect()}
+    assert got == {
+        ("s", "2024-01-02 03:00:00", 2, 1, 1.0, 3.0), ("s", "0987-01-02 03:00:00", 1, 1, 1.0, 0.0), (None, "2024-01-02 03:00:00", 1, 0, 1.0, 1.0),
+    }
+
+
 def test_search_stream_ignores_late_older_fetches(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-sstream-")
     landing = os.path.join(work, "landing")

@@ -55,9 +55,14 @@ def _valid_hits(stream: DataFrame) -> DataFrame:
     return stream.withColumn("hour", hour).where(dates.parse_date_hour_date(F.col("hour")).isNotNull())
 
 
+def _hits_by_hour(stream: DataFrame) -> DataFrame:
+    """Valid hits with their ``hour`` as a number, which takes less room than text in every shuffled row and in the state."""
+    return _valid_hits(stream).withColumn("hour", F.col("hour").cast("bigint"))
+
+
 def hourly_hit_totals(stream: DataFrame) -> DataFrame:
     """Running hits, sessions, transactions and revenue per site and hour over distinct hits."""
-    distinct = dedupe_hits(_valid_hits(stream))
+    distinct = dedupe_hits(_hits_by_hour(stream))
     return distinct.groupBy("site_id", "hour").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(F.coalesce("sessions", F.lit(0.0))).alias("sessions"),
@@ -68,11 +73,13 @@ def hourly_hit_totals(stream: DataFrame) -> DataFrame:
 
 def hourly_visitor_counts(stream: DataFrame) -> DataFrame:
     """Running distinct visitors per site and hour: each visitor counted the first time it appears in that hour."""
-    firsts = _valid_hits(stream).where(F.col("clientId").isNotNull()).dropDuplicates(["site_id", "hour", "clientId"])
+    firsts = _hits_by_hour(stream).where(F.col("clientId").isNotNull()).dropDuplicates(["site_id", "hour", "clientId"])
     return firsts.groupBy("site_id", "hour").agg(F.count(F.lit(1)).alias("visitors"))
 
 
 def _hour_start(hour: F.Column) -> F.Column:
+    """Timestamp of a ``yyyyMMddHH`` number."""
+    hour = F.lpad(hour.cast("string"), 10, "0")
     return F.make_timestamp_ntz(
         F.substring(hour, 1, 4).cast("int"), F.substring(hour, 5, 2).cast("int"), F.substring(hour, 7, 2).cast("int"),
         F.substring(hour, 9, 2).cast("int"), F.lit(0), F.lit(0),
@@ -80,13 +87,13 @@ def _hour_start(hour: F.Column) -> F.Column:
 
 
 _TOTALS_SCHEMA = T.StructType([
-    T.StructField("site_id", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("site_id", T.StringType()), T.StructField("hour", T.LongType()),
     T.StructField("hits", T.LongType()), T.StructField("sessions", T.DoubleType()),
     T.StructField("transactions", T.DoubleType()), T.StructField("item_revenue", T.DoubleType()),
     T.StructField("_epoch", T.LongType()),
 ])
 _VISITORS_SCHEMA = T.StructType([
-    T.StructField("site_id", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("site_id", T.StringType()), T.StructField("hour", T.LongType()),
     T.StructField("visitors", T.LongType()), T.StructField("_epoch", T.LongType()),
 ])
 
@@ -135,6 +142,7 @@ def run_hourly_traffic_stream(spark: SparkSession, folder: str, table_path: str,
 
 def run_stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table after the landed files that are new since the last run."""
-    base = table_dir(spark, "hourly_traffic", table_path(folder, TRAFFIC_HITS))
+    # The name goes with the columns of the streams' state: a checkpoint with other columns can't be resumed.
+    base = table_dir(spark, "hourly_traffic_2", table_path(folder, TRAFFIC_HITS))
     run_hourly_traffic_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint")
     return read_hourly_traffic(spark, f"{base}/table")
